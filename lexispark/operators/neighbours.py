@@ -227,3 +227,83 @@ def _empty_result(spark, key: str, key_type: T.DataType) -> DataFrame:
         ]
     )
     return spark.createDataFrame([], schema)
+
+
+def approximate_nearest(
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    key: str = "query_id",
+    query_vector: str = "query_vector",
+    exclude: str | None = None,
+    word: str = "word",
+    vector: str = "vector",
+    lists: int | None = None,
+    probes: int | None = None,
+    block: int = 4096,
+    seed: int = 42,
+) -> DataFrame:
+    """Approximate k nearest words by cosine with an inverted-file index.
+
+    Words are clustered into ``lists`` groups by Spark ML k-means with cosine
+    distance (``sqrt(words)`` by default). Each query probes its ``probes``
+    nearest centroids and is scored exactly against the words of those lists
+    only, so the work is about ``probes / lists`` of an exact search. Lists are
+    split into hash sub-blocks of at most ``block`` words, so a list holding a
+    third of the vocabulary still spreads over many tasks. Zero vectors, which
+    cosine k-means cannot place, form one extra list that every query probes.
+
+    Returned similarities are exact cosines; only the candidate set is
+    approximate. Same columns and ordering as :func:`nearest`.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = queries.sparkSession
+    key_type = queries.schema[key].dataType
+    w = vectors.select(F.col(word).alias("_word"), as_double(vector).alias("_vec"))
+    n_words = w.count()
+    if n_words == 0:
+        return _empty_result(spark, key, key_type)
+    lists = lists or max(1, int(round(math.sqrt(n_words))))
+    probes = min(lists, probes or max(1, int(math.ceil(lists * 0.25))))
+    nonzero = F.exists("_vec", lambda x: x != 0)
+    trainable = w.where(nonzero).select("_word", "_vec", array_to_vector("_vec").alias("features"))
+    model = KMeans(k=lists, seed=seed, maxIter=20, distanceMeasure="cosine", featuresCol="features",
+                   predictionCol="_list").fit(trainable)
+    # the centroid table has ``lists`` rows, a size fixed by the parameter
+    centres = spark.createDataFrame(
+        [(int(i), [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
+        "word string, vector array<double>",
+    ).select(F.col("word").cast("string").alias("word"), "vector")
+    assigned = model.transform(trainable).select("_word", "_vec", F.col("_list").cast("long"))
+    assigned = assigned.unionByName(
+        w.where(~nonzero).select("_word", "_vec", F.lit(-1).cast("long").alias("_list"))
+    )
+    sizes = assigned.groupBy("_list").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_list", F.ceil(F.col("_n") / F.lit(block)).cast("long").alias("_subs")
+    )
+    words = assigned.join(F.broadcast(sizes), "_list").select(
+        "_word", "_vec", F.col("_list").alias("_qb"),
+        F.pmod(F.xxhash64("_word"), F.col("_subs")).alias("_wb"),
+    )
+    q = queries.select(
+        F.col(key).alias("_key"),
+        as_double(query_vector).alias("_qvec"),
+        *([F.col(exclude).alias("_excl")] if exclude else []),
+    )
+    probe_lists = nearest(
+        q.select("_key", "_qvec"), centres, k=probes, key="_key", query_vector="_qvec"
+    ).select("_key", F.col("word").cast("long").alias("_list"))
+    zero_list = q.select("_key", F.lit(-1).cast("long").alias("_list"))
+    probed = probe_lists.unionByName(zero_list).join(F.broadcast(sizes), "_list")
+    qb = probed.join(q, "_key").select(
+        "_key", "_qvec", *(["_excl"] if exclude else []), F.col("_list").alias("_qb"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_subs") - 1)).alias("_wb"),
+    )
+    candidates = (
+        qb.groupBy("_qb", "_wb")
+        .cogroup(words.groupBy("_qb", "_wb"))
+        .applyInPandas(_block_scorer(key_type, k, exclude is not None), _candidate_schema(key_type))
+    )
+    return _finish(merge_top_k(candidates, k), key)

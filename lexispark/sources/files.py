@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 INDEX_COLUMN = ""  # indexed CSV files have an unnamed first column of row numbers
 STATUS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# The CSV parser reports an unquoted empty field as the null marker and a quoted
+# one as the empty value; a marker no real field equals keeps the two apart.
+UNQUOTED_EMPTY = "\u0000unquoted-empty\u0000"
 
 
 def _with_file_order(df: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
         .option("header", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .option("nullValue", UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("encoding", "UTF-8")
         .csv(path)
@@ -102,7 +105,6 @@ def write_terms(words: DataFrame, path: str, column: str = "word", order: str =
         .coalesce(1)
         .write.mode("overwrite")
         .option("header", "false")
-        .option("nullValue", None)
         .option("emptyValue", '""')
         .option("quoteAll", "false")
         .option("ignoreLeadingWhiteSpace", "false")
