@@ -181,12 +181,13 @@ def nearest(
     """
     spark = queries.sparkSession
     key_type = queries.schema[key].dataType
-    q = queries.select(
+    q = queries.where(F.col(query_vector).isNotNull()).select(
         F.col(key).alias("_key"),
         as_double(query_vector).alias("_qvec"),
         *( [F.col(exclude).alias("_excl")] if exclude else [] ),
     )
-    w = vectors.select(F.col(word).alias("_word"), F.col(vector).alias("_vec"))
+    # a word without a vector cannot be scored; it is not part of the table
+    w = vectors.where(F.col(vector).isNotNull()).select(F.col(word).alias("_word"), F.col(vector).alias("_vec"))
     n_queries = q.count()
     if n_queries == 0:
         return _empty_result(spark, key, key_type)
@@ -261,7 +262,7 @@ def approximate_nearest(
 
     spark = queries.sparkSession
     key_type = queries.schema[key].dataType
-    w = vectors.select(F.col(word).alias("_word"), as_double(vector).alias("_vec"))
+    w = vectors.where(F.col(vector).isNotNull()).select(F.col(word).alias("_word"), as_double(vector).alias("_vec"))
     n_words = w.count()
     if n_words == 0:
         return _empty_result(spark, key, key_type)
@@ -287,7 +288,7 @@ def approximate_nearest(
         "_word", "_vec", F.col("_list").alias("_qb"),
         F.pmod(F.xxhash64("_word"), F.col("_subs")).alias("_wb"),
     )
-    q = queries.select(
+    q = queries.where(F.col(query_vector).isNotNull()).select(
         F.col(key).alias("_key"),
         as_double(query_vector).alias("_qvec"),
         *([F.col(exclude).alias("_excl")] if exclude else []),

@@ -20,7 +20,8 @@ ANALOGY_SIGNS = (-1, 1, 1)  # word2 + word3 - word1
 
 
 def _vectors(vectors: DataFrame, word: str = "word", vector: str = "vector") -> DataFrame:
-    return vectors.select(F.col(word).alias("word"), F.col(vector).alias("vector"))
+    """The word table; a row without a vector is not a usable word and is left out."""
+    return vectors.where(F.col(vector).isNotNull()).select(F.col(word).alias("word"), F.col(vector).alias("vector"))
 
 
 def unknown_words(query_words: DataFrame, vectors: DataFrame, word: str = "word") -> DataFrame:
@@ -150,7 +151,7 @@ def neighbour_graph(vectors: DataFrame, k: int = 10) -> DataFrame:
 
 def describe_vectors(vectors: DataFrame) -> DataFrame:
     """One row: word count, least and greatest dimension, all-zero vectors, empty word present."""
-    vecs = _vectors(vectors)
+    vecs = vectors.select("word", "vector")
     return vecs.agg(
         F.count(F.lit(1)).alias("words"),
         F.min(F.size("vector")).cast("int").alias("min_dimension"),

@@ -19,9 +19,6 @@ log = logging.getLogger(__name__)
 
 INDEX_COLUMN = ""  # indexed CSV files have an unnamed first column of row numbers
 STATUS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# The CSV parser reports an unquoted empty field as the null marker and a quoted
-# one as the empty value; a marker no real field equals keeps the two apart.
-UNQUOTED_EMPTY = "\u0000unquoted-empty\u0000"
 
 
 def _with_file_order(df: DataFrame) -> DataFrame:
@@ -61,19 +58,21 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
 
     The field is kept exactly as written, edge spaces and case included; an
     unquoted empty field reads as null and a quoted one as the empty string.
+    The CSV reader drops blank lines, which is how a null is written in a
+    one-column file, so lines are read as text and unquoted here.
     """
-    schema = T.StructType([T.StructField("original_word", T.StringType())])
     raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", UNQUOTED_EMPTY)
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
-        .csv(path)
+        spark.read.format("text")
+        .schema(T.StructType([T.StructField("value", T.StringType())]))
+        .option("lineSep", "\n")
+        .load(path)
     )
-    return _file_positions(raw, "query_id", per_file=False).select("query_id", "original_word")
+    line = F.regexp_replace(F.col("value"), "\r\z", "")
+    quoted = line.startswith('"') & line.endswith('"') & (F.length(line) >= 2)
+    unquoted = F.replace(F.substring(line, F.lit(2), F.length(line) - 2), F.lit('""'), F.lit('"'))
+    field = F.when(line == "", F.lit(None).cast("string")).when(quoted, unquoted).otherwise(line)
+    numbered = _file_positions(raw, "query_id", per_file=False)
+    return numbered.select("query_id", field.alias("original_word"))
 
 
 def read_triples(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +85,7 @@ def read_triples(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "false")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
@@ -97,19 +97,28 @@ def read_triples(spark: SparkSession, path: str) -> DataFrame:
     return triples
 
 
+def csv_field(value) -> "F.Column":
+    """A value as one RFC 4180 CSV field: null as nothing, the empty string as ``""``,
+    and a value holding a quote, comma or line break quoted with doubled quotes."""
+    v = F.col(value) if isinstance(value, str) else value
+    needs_quotes = (v == "") | F.regexp_like(v, F.lit('[",\r\n]'))
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(v.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(v)
+
+
 def write_terms(words: DataFrame, path: str, column: str = "word", order: str = "query_id") -> None:
-    """Write words as a headerless one-column CSV in ``order``: null unquoted, empty quoted."""
+    """Write words as a headerless one-column CSV in ``order``: null unquoted, empty quoted.
+
+    Lines are built with :func:`csv_field` and written as text, because the
+    CSV writer skips a record whose only field is null.
+    """
     (
         words.orderBy(order)
-        .select(column)
+        .select(csv_field(column).alias("value"))
         .coalesce(1)
         .write.mode("overwrite")
-        .option("header", "false")
-        .option("emptyValue", '""')
-        .option("quoteAll", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .option("lineSep", "\n")
+        .text(path)
     )
 
 
@@ -123,6 +132,7 @@ def write_synonym_results(results: DataFrame, path: str) -> None:
         .select(F.col("index").alias(INDEX_COLUMN), "word", "similarity", "original_word")
         .write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -134,6 +144,7 @@ def write_relation_results(results: DataFrame, path: str) -> None:
         .select("word1", "word2", "word3", "word")
         .write.mode("overwrite")
         .option("header", "false")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
