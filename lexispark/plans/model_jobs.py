@@ -14,7 +14,7 @@ from lexispark.operators import model as mo
 from lexispark.operators import similarity as sim
 from lexispark.operators import text as text_ops
 from lexispark.operators.recording import recorded_run
-from lexispark.session import fresh_dir
+from lexispark.session import fresh_dir, spread
 from lexispark.sources import files
 from lexispark.sources.tables import read_table
 
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus line as one sentence of cleaned tokens: ``words``."""
-    lines = read_table(spark, data_dir, "corpus_lines").select("text")
+    lines = spread(read_table(spark, data_dir, "corpus_lines").select("text"))
     return lines.select(tf.tokens("text").alias("words"))
 
 
@@ -32,9 +32,11 @@ def train_and_publish(spark: SparkSession, sentences: DataFrame, out_dir: str, o
     """Train, save the model folder, write the word table as Parquet, record the run.
 
     ``sentences`` is persisted for the two passes the trainer makes (vocabulary,
-    then training) and released afterwards. Returns the written word table.
+    then training) and released afterwards. Training runs in as many partitions
+    as the session has cores unless ``num_partitions`` is given; the seed makes
+    a run repeatable for the same partitioning. Returns the written word table.
     """
-    settings = {**mo.DEPLOYED, **params}
+    settings = {**mo.DEPLOYED, "num_partitions": spark.sparkContext.defaultParallelism, **params}
     kept = sentences.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with recorded_run(spark, f"{out_dir}/run", "train", settings):
@@ -88,8 +90,10 @@ def min_count_training_sweep(spark: SparkSession, data_dir: str, thresholds=text
     try:
         for t in thresholds:
             settings = {**mo.DEPLOYED, "min_count": int(t)}
+            settings["num_partitions"] = spark.sparkContext.defaultParallelism
             with recorded_run(spark, f"{out}/min_count={t}", "sweep", settings):
-                trained = mo.train(sentences, min_count=int(t), seed=42)
+                trained = mo.train(sentences, min_count=int(t), seed=42,
+                                   num_partitions=settings["num_partitions"])
             rows.append((int(t), int(trained.vocabulary_size), float(trained.train_seconds)))
     finally:
         sentences.unpersist()

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from lexispark.functions import text as tf
 from lexispark.operators import text as ops
+from lexispark.session import spread
 from lexispark.sources.tables import read_table
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
     """``line_id, words`` for every corpus line; only the two columns are scanned."""
-    lines = read_table(spark, data_dir, "corpus_lines").select("line_id", "text")
+    lines = spread(read_table(spark, data_dir, "corpus_lines").select("line_id", "text"))
     return lines.select("line_id", tf.tokens("text", keep_empty=keep_empty).alias("words"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,3 +56,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def ensure_utc(spark: SparkSession) -> None:
     """Status times are UTC; pin the session zone so timestamps print as such."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thinly partitioned input one partition per core before heavy per-row work.
+
+    A small table stored as one row group scans as one or two tasks; large
+    inputs already have many partitions and pass through without a shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

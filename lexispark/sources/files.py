@@ -67,7 +67,7 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
         .option("lineSep", "\n")
         .load(path)
     )
-    line = F.regexp_replace(F.col("value"), "\r\z", "")
+    line = F.regexp_replace(F.col("value"), r"\r\z", "")
     quoted = line.startswith('"') & line.endswith('"') & (F.length(line) >= 2)
     unquoted = F.replace(F.substring(line, F.lit(2), F.length(line) - 2), F.lit('""'), F.lit('"'))
     field = F.when(line == "", F.lit(None).cast("string")).when(quoted, unquoted).otherwise(line)
