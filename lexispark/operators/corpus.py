@@ -169,16 +169,32 @@ def reachability(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_
 
 
 def search_pages(pages: DataFrame, phrases: DataFrame, k: int = 10, k1: float = BM25_K1,
-                 b: float = BM25_B) -> DataFrame:
+                 b: float = BM25_B, phrase_block: int = 256, page_block: int = 4096) -> DataFrame:
     """Top ``k`` pages per phrase by BM25 over the cleaned tokens.
 
-    ``pages``: ``page_key, text``; ``phrases``: ``seed_pos, seed``. Only pages
-    sharing a token with the phrase are scored. Ties go to the smaller
-    ``page_key``. Returns ``seed_pos, rank int, page_key, score``.
+    ``pages``: ``page_key, text``; ``phrases``: ``seed_pos, seed``. Returns
+    ``seed_pos, rank int, page_key, score``; ties go to the smaller page_key.
+
+    Term weights are computed once per (term, page). Phrases and pages are then
+    hashed into blocks; each posting is sent only to the phrase blocks that use
+    its term, and each (phrase block, page block) pair is scored in one pandas
+    call that keeps a local top ``k``. No (phrase, page) pair ever becomes a
+    row, so a term found in most phrases and most pages costs one block's
+    memory, not all its pairs. A window merges the local lists.
     """
     docs = pages.select("page_key", tf.tokens("text").alias("words"))
     stats = docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("avgdl")).first()
     n_pages, avgdl = stats["n"], stats["avgdl"] or 0.0
+    terms = (
+        phrases.select("seed_pos", F.explode(F.array_distinct(tf.tokens("seed"))).alias("token"))
+        .distinct()
+    )
+    n_phrases = terms.select("seed_pos").distinct().count()
+    if n_phrases == 0 or n_pages == 0:
+        return phrases.sparkSession.createDataFrame([], "seed_pos bigint, rank int, page_key string, score double")
+    phrase_blocks = max(1, math.ceil(n_phrases / phrase_block))
+    page_blocks = max(1, math.ceil(n_pages / page_block))
+
     lengths = docs.select("page_key", F.size("words").alias("dl"))
     postings = (
         docs.select("page_key", F.explode("words").alias("token"))
@@ -186,32 +202,53 @@ def search_pages(pages: DataFrame, phrases: DataFrame, k: int = 10, k1: float =
         .agg(F.count(F.lit(1)).alias("tf"))
     )
     doc_freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    terms = (
-        phrases.select("seed_pos", F.explode(F.array_distinct(tf.tokens("seed"))).alias("token"))
-        .distinct()
-    )
     idf = F.log(1 + (F.lit(n_pages) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.lit(k1) * (1 - b + b * F.col("dl") / F.lit(avgdl if avgdl else 1.0))
     weight = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + norm)
+
+    blocked_terms = terms.withColumn("_qb", F.pmod(F.xxhash64("seed_pos"), F.lit(phrase_blocks)))
+    # (phrase block, term) pairs: the blocks each posting has to reach
+    wanted = blocked_terms.select(F.col("_qb").alias("_wqb"), "token").distinct()
     weighted = (
-        postings.join(doc_freq, "token")
+        postings.join(wanted, "token")
+        .join(doc_freq, "token")
         .join(lengths, "page_key")
-        .select("token", "page_key", weight.alias("w"))
+        .select("_wqb", F.pmod(F.xxhash64("page_key"), F.lit(page_blocks)).alias("_wpb"),
+                "token", "page_key", weight.alias("w"))
+    )
+    queries = blocked_terms.withColumn(
+        "_pb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(page_blocks - 1).cast("long")))
     )
-    scores = (
-        terms.join(weighted, "token")
-        .groupBy("seed_pos", "page_key")
-        .agg(F.sum("w").alias("score"))
-        .where(F.col("score") > 0)
+    local = (
+        queries.groupBy("_qb", "_pb")
+        .cogroup(weighted.groupBy("_wqb", "_wpb"))
+        .applyInPandas(_bm25_block(k), "seed_pos bigint, page_key string, score double")
     )
     w = Window.partitionBy("seed_pos").orderBy(F.desc("score"), F.asc("page_key"))
     return (
-        scores.withColumn("rank", F.row_number().over(w))
+        local.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("seed_pos", F.col("rank").cast("int"), "page_key", "score")
     )
 
 
+def _bm25_block(k: int):
+    import pandas as pd
+
+    def score(terms: "pd.DataFrame", weights: "pd.DataFrame") -> "pd.DataFrame":
+        if terms.empty or weights.empty:
+            return pd.DataFrame({"seed_pos": pd.Series([], dtype="int64"),
+                                 "page_key": pd.Series([], dtype=object),
+                                 "score": pd.Series([], dtype="float64")})
+        pairs = terms[["seed_pos", "token"]].merge(weights[["token", "page_key", "w"]], on="token")
+        summed = pairs.groupby(["seed_pos", "page_key"], sort=False)["w"].sum().reset_index(name="score")
+        summed = summed[summed["score"] > 0]
+        summed = summed.sort_values(["seed_pos", "score", "page_key"], ascending=[True, False, True])
+        return summed.groupby("seed_pos", sort=False).head(k)[["seed_pos", "page_key", "score"]]
+
+    return score
+
+
 # ---------------------------------------------------------------- downloads
 
 

@@ -92,21 +92,23 @@ def embed_texts(tokens: DataFrame, vectors: DataFrame, key: str, words: str = "w
     if dimension is None:
         dimension = vectors.select(F.max(F.size("vector"))).first()[0] or 0
     zeros = F.array_repeat(F.lit(0.0), dimension)
-    counted = tokens.select(key, F.size(words).alias("_n"), words)
-    occurrences = (
-        counted.select(key, F.explode(words).alias("_w"))
+    known = vectors.where(F.col("vector").isNotNull()).select(
+        F.col("word").alias("_w"), array_to_vector(as_double("vector")).alias("_v")
+    )
+    # repeated tokens of a row become one weighted vector; only known tokens are summed
+    counts = (
+        tokens.select(key, F.explode(words).alias("_w"))
         .groupBy(key, "_w")
         .agg(F.count(F.lit(1)).cast("double").alias("_times"))
     )
-    known = vectors.select(F.col("word").alias("_w"), array_to_vector(as_double("vector")).alias("_v"))
-    hits = occurrences.join(known, "_w", "inner")
-    sums = hits.groupBy(key).agg(
+    hits = counts.join(known, "_w")
+    known_sums = hits.groupBy(key).agg(
         vector_to_array(Summarizer.sum(F.col("_v"), F.col("_times"))).alias("_sum")
     )
-    lines = counted.select(key, "_n").join(sums, key, "left")
-    return lines.select(
+    sums = tokens.select(key, F.size(words).alias("_n")).join(known_sums, key, "left")
+    return sums.select(
         key,
-        F.when(F.col("_sum").isNull() | (F.col("_n") == 0), zeros)
+        F.when((F.col("_n") == 0) | F.col("_sum").isNull(), zeros)
         .otherwise(F.transform("_sum", lambda x: x / F.col("_n")))
         .alias("embedding"),
     )

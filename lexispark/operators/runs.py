@@ -62,8 +62,13 @@ def _newest():
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id; repeated deliveries are identical copies."""
-    return snapshots.dropDuplicates(["snapshot_id"])
+    """One row per snapshot_id; repeated deliveries are identical copies.
+
+    Because copies are identical, a plain ``distinct`` over the snapshot columns
+    removes them; it runs as a hash aggregation with a partial step before the
+    shuffle, where keeping one row per id would need a sort of all rows.
+    """
+    return snapshots.select("snapshot_id", "app_id", "polled_at", "kind", "body").distinct()
 
 
 def parsed(snapshots: DataFrame, kind: str, dedupe: bool = True) -> DataFrame:

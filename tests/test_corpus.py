@@ -195,3 +195,12 @@ def test_bm25_prefers_rare_terms(spark):
     phrases = spark.createDataFrame([(1, "Cherry APPLE"), (2, "nothing")], "seed_pos long, seed string")
     got = [(r.seed_pos, r.rank, r.page_key) for r in corpus.search_pages(pages, phrases).orderBy("seed_pos", "rank").collect()]
     assert got == [(1, 1, "p2"), (1, 2, "p1")]
+
+
+def test_bm25_blocks_do_not_change_the_answer(spark, mid_dir):
+    pages = spark.read.parquet(f"{mid_dir}/link_pages.parquet").select("page_key", F.col("content").alias("text"))
+    phrases = spark.read.parquet(f"{mid_dir}/crawl_seeds.parquet").where("kind = 'search'").select("seed_pos", "seed")
+    one = corpus.search_pages(pages, phrases)
+    many = corpus.search_pages(pages, phrases, phrase_block=2, page_block=40)
+    key = lambda r: (r.seed_pos, r.rank, r.page_key, round(r.score, 9))
+    assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
