@@ -36,11 +36,14 @@ class TrainedModel:
 
 def train(tokens: DataFrame, words: str = "words", vector_size: int = 100, min_count: int = 1,
           max_iter: int = 1, num_partitions: int = 1, seed: int = 42, window_size: int = 5,
-          step_size: float = 0.025, max_sentence_length: int = 1000) -> TrainedModel:
+          step_size: float = 0.025, max_sentence_length: int = 1000,
+          count_vocabulary: bool = True) -> TrainedModel:
     """Fit skip-gram vectors; each row of ``words`` is one sentence.
 
     Always seeded: the same input, parameters, seed and partitioning give the
-    same vectors. An empty vocabulary raises ``ValueError``.
+    same vectors. An empty vocabulary raises ``ValueError``. With
+    ``count_vocabulary=False`` the size is left at -1, for callers that count
+    the written word table instead.
     """
     w2v = Word2Vec(
         vectorSize=vector_size, minCount=min_count, maxIter=max_iter, numPartitions=num_partitions,
@@ -57,7 +60,7 @@ def train(tokens: DataFrame, words: str = "words", vector_size: int = 100, min_c
             ) from exc
         raise
     seconds = time.perf_counter() - started
-    size = model.getVectors().count()
+    size = model.getVectors().count() if count_vocabulary else -1
     return TrainedModel(model, size, seconds)
 
 

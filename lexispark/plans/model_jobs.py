@@ -44,13 +44,15 @@ def train_and_publish(spark: SparkSession, sentences: DataFrame, out_dir: str, o
                 kept, vector_size=settings["vector_size"], min_count=settings["min_count"],
                 max_iter=settings["max_iter"], num_partitions=settings["num_partitions"],
                 seed=settings["seed"], window_size=settings["window_size"], step_size=settings["step_size"],
+                count_vocabulary=False,
             )
     finally:
         kept.unpersist()
-    log.info("vocabulary size %d, trained in %.1fs", trained.vocabulary_size, trained.train_seconds)
     mo.save_model(trained.model, f"{out_dir}/model", overwrite=overwrite)
     mo.word_vectors(trained.model).write.mode("overwrite" if overwrite else "error").parquet(f"{out_dir}/words")
-    return spark.read.parquet(f"{out_dir}/words")
+    words = spark.read.parquet(f"{out_dir}/words")
+    log.info("vocabulary size %d, trained in %.1fs", words.count(), trained.train_seconds)
+    return words
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,6 @@ def frequent_word_neighbours(spark: SparkSession, data_dir: str, top: int = 6, k
     sentences = corpus_sentences(spark, data_dir)
     out = fresh_dir(spark, "w2v-frequent")
     words = train_and_publish(spark, sentences, out, min_count=min_count)
-    log.info("vocabulary size %d", words.count())
     frequent = (
         text_ops.vocabulary(sentences)
         .orderBy(F.desc("count"), F.asc("word"))

@@ -220,6 +220,29 @@ def write_run_table(rows: DataFrame, folder: str, table: str, run: str = "app_id
     return out
 
 
+def write_numbered_run_table(spark: SparkSession, rows: list, schema: T.StructType, folder: str,
+                             table: str, run: str = "app_id") -> str:
+    """Write a few driver-side rows of one run (its own status tables) as an indexed CSV table.
+
+    The rows are numbered in order here, so no shuffle or window is needed.
+    """
+    numbered = [(r[0], i, *r[1:]) for i, r in enumerate(rows)]
+    full = T.StructType([schema.fields[0], T.StructField(INDEX_COLUMN, T.LongType()), *schema.fields[1:]])
+    out = f"{folder}/{table}"
+    (
+        spark.createDataFrame(numbered, full)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .partitionBy(run)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("timestampFormat", STATUS_TIME_FORMAT)
+        .csv(out)
+    )
+    return out
+
+
 ATTEMPT_TABLE = T.StructType(
     [
         T.StructField("_c0", T.DoubleType()),
