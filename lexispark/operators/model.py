@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lexispark.functions.vectors import as_double
 
-DEPLOYED = dict(vector_size=100, min_count=1, window_size=5, step_size=0.025, max_iter=1,
+DEFAULTS = dict(vector_size=100, min_count=1, window_size=5, step_size=0.025, max_iter=1,
                 num_partitions=1, seed=42)
 
 

@@ -108,8 +108,8 @@ def listed_applications(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
 def find_applications(snapshots: DataFrame, names=RUN_NAMES, pick: str = "last") -> DataFrame:
     """Application id per snapshot and run name, matching names exactly.
 
-    ``pick='last'`` takes the match with the largest list position, as the
-    one-shot monitor did; ``'first'`` the smallest, as the poller did.
+    ``pick='last'`` takes the match with the largest list position and
+    ``'first'`` the smallest.
     """
     chooser = {"last": F.max_by, "first": F.min_by}[pick]
     listed = listed_applications(snapshots).where(F.col("name").isin(*names))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexispark.functions import text as tf
 
-SWEEP_THRESHOLDS = (3, 5, 8, 10)  # minimum counts tried in the recorded benchmark runs
+SWEEP_THRESHOLDS = (3, 5, 8, 10)  # candidate minimum counts swept by default
 
 
 def to_lines(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

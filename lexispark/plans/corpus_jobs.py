@@ -14,7 +14,7 @@ from lexispark.session import fresh_dir
 from lexispark.sources import files
 from lexispark.sources.tables import read_table
 
-DEPLOYED_MAX_PAGES = 10  # page budget of the deployed crawl
+DEFAULT_MAX_PAGES = 10  # default page budget of a corpus crawl
 FULL_CRAWL_PAGES = 100_000
 
 
@@ -42,8 +42,8 @@ def link_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.reachability(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state)
 
 
-def crawl_linked_corpus(spark: SparkSession, data_dir: str, max_pages: int = DEPLOYED_MAX_PAGES) -> DataFrame:
-    """Crawl with the deployed budget and store each visited page as a document keyed by slug.
+def crawl_linked_corpus(spark: SparkSession, data_dir: str, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Crawl with the default budget of ten pages and store each visited page as a document keyed by slug.
 
     The later visit wins a shared slug. The stored documents are merged into
     one corpus file with document boundaries kept.

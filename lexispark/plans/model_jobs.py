@@ -36,7 +36,7 @@ def train_and_publish(spark: SparkSession, sentences: DataFrame, out_dir: str, o
     as the session has cores unless ``num_partitions`` is given; the seed makes
     a run repeatable for the same partitioning. Returns the written word table.
     """
-    settings = {**mo.DEPLOYED, "num_partitions": spark.sparkContext.defaultParallelism, **params}
+    settings = {**mo.DEFAULTS, "num_partitions": spark.sparkContext.defaultParallelism, **params}
     kept = sentences.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with recorded_run(spark, f"{out_dir}/run", "train", settings):
@@ -56,7 +56,7 @@ def train_and_publish(spark: SparkSession, sentences: DataFrame, out_dir: str, o
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word vectors from the corpus lines with the deployed settings (one pass, min count 1)."""
+    """Word vectors from the corpus lines with the default settings (100 dimensions, one pass, min count 1, window 5, seed 42)."""
     return train_and_publish(spark, corpus_sentences(spark, data_dir), fresh_dir(spark, "w2v"))
 
 
@@ -91,7 +91,7 @@ def min_count_training_sweep(spark: SparkSession, data_dir: str, thresholds=text
     rows = []
     try:
         for t in thresholds:
-            settings = {**mo.DEPLOYED, "min_count": int(t)}
+            settings = {**mo.DEFAULTS, "min_count": int(t)}
             settings["num_partitions"] = spark.sparkContext.defaultParallelism
             with recorded_run(spark, f"{out}/min_count={t}", "sweep", settings):
                 trained = mo.train(sentences, min_count=int(t), seed=42,
@@ -118,7 +118,7 @@ def frequent_word_neighbours(spark: SparkSession, data_dir: str, top: int = 6, k
 
 
 def train_then_synonyms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Train as deployed, save the model, reload it, answer every query word, write the result file."""
+    """Train with the default settings, save the model, reload it, answer every query word, write the result file."""
     out = fresh_dir(spark, "w2v-synonyms")
     train_and_publish(spark, corpus_sentences(spark, data_dir), out)
     loaded = mo.load_model(f"{out}/model")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lexispark.functions import text as tf
 from lexispark.streaming.sinks import CurrentTable
+from lexispark.streaming.status import state_partitions
 
 DOC_WRITES = T.StructType(
     [
@@ -45,7 +46,7 @@ def _stream(spark, schema, folder, glob):
 
 
 def upsert_stream(spark: SparkSession, folder: str, out_dir: str, glob: str | None = None,
-                  wait: bool = True) -> CurrentTable:
+                  wait: bool = True, partitions: int | None = None) -> CurrentTable:
     """Keep the slug-keyed store current from arriving document writes.
 
     Per slug the streaming state holds the write with the largest write_seq
@@ -60,20 +61,21 @@ def upsert_stream(spark: SparkSession, folder: str, out_dir: str, glob: str | No
         .select("slug", "w.write_seq", "w.title", "w.text")
     )
     store = CurrentTable(spark, f"{out_dir}/store", ["slug"], STORE)
-    q = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: store.replace(batch.select("slug"), batch, batch_id))
-        .option("checkpointLocation", f"{out_dir}/checkpoints/store")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            latest.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: store.replace(batch.select("slug"), batch, batch_id))
+            .option("checkpointLocation", f"{out_dir}/checkpoints/store")
+            .trigger(availableNow=True)
+            .start()
+        )
     if wait:
         q.awaitTermination()
     return store
 
 
 def vocabulary_stream(spark: SparkSession, folder: str, out_dir: str, glob: str | None = None,
-                      wait: bool = True) -> CurrentTable:
+                      wait: bool = True, partitions: int | None = None) -> CurrentTable:
     """Running count of every token over arriving corpus lines.
 
     Lines are de-duplicated on line_id in streaming state, so replayed input is
@@ -86,13 +88,14 @@ def vocabulary_stream(spark: SparkSession, folder: str, out_dir: str, glob: str
         .agg(F.count(F.lit(1)).alias("count"))
     )
     table = CurrentTable(spark, f"{out_dir}/counts", ["word"], COUNTS)
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.replace(batch.select("word"), batch, batch_id))
-        .option("checkpointLocation", f"{out_dir}/checkpoints/counts")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: table.replace(batch.select("word"), batch, batch_id))
+            .option("checkpointLocation", f"{out_dir}/checkpoints/counts")
+            .trigger(availableNow=True)
+            .start()
+        )
     if wait:
         q.awaitTermination()
     return table
