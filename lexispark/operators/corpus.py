@@ -75,7 +75,7 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
     visited = 0
     depth = 0
     for d in range(done):
-        visited += spark.read.parquet(f"{state_dir}/level={d}").count()
+        visited += _level(spark, state_dir, d).count()
         depth = d + 1
     while True:
         if max_pages is not None and visited >= max_pages:
@@ -88,10 +88,8 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
                 F.lit(None).cast("string").alias("parent_key"),
             )
         else:
-            previous = spark.read.parquet(f"{state_dir}/level={depth - 1}")
-            ever = spark.read.parquet(*[f"{state_dir}/level={d}" for d in range(depth)]).select(
-                F.col("page_key").alias("name")
-            )
+            previous = _level(spark, state_dir, depth - 1)
+            ever = _levels(spark, state_dir, range(depth)).select(F.col("page_key").alias("name"))
             linked = previous.join(graph, "page_key").select(
                 "page_key", "path", F.posexplode("links").alias("pos", "name")
             )
@@ -103,21 +101,20 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
                 ).alias("first"),
                 F.min(F.concat("path", F.array(F.col("pos").cast("bigint")))).alias("path"),
             ).select("name", "path", F.col("first.page_key").alias("parent_key"))
-        level = named.join(keys, named["name"] == keys["page_key"], "inner").select(
-            "page_key", "path", "parent_key", F.lit(depth).alias("depth")
-        )
-        named.join(keys, named["name"] == keys["page_key"], "left_anti").select(
-            "name", F.lit(depth).alias("depth")
-        ).write.mode("overwrite").parquet(f"{state_dir}/missing/level={depth}")
-        level.write.mode("overwrite").parquet(f"{state_dir}/level={depth}")
-        n = spark.read.parquet(f"{state_dir}/level={depth}").count()
+        # one table per level holds the queued names, found or not
+        queued = named.join(keys.select(F.col("page_key").alias("name"), F.lit(True).alias("found")),
+                            "name", "left")
+        queued.select(
+            "name", "path", "parent_key", F.lit(depth).alias("depth"),
+            F.coalesce(F.col("found"), F.lit(False)).alias("found"),
+        ).write.mode("overwrite").parquet(f"{state_dir}/level={depth}")
+        n = _level(spark, state_dir, depth).count()
         log.info("crawl level %d: %d pages", depth, n)
         if n == 0:
             break
         visited += n
         depth += 1
-    levels = [f"{state_dir}/level={d}" for d in range(_complete_levels(spark, state_dir))]
-    all_levels = spark.read.parquet(*levels)
+    all_levels = _levels(spark, state_dir, range(_complete_levels(spark, state_dir)))
     ordered = with_position(all_levels, [F.col("depth"), F.col("path")], "crawl_order")
     if max_pages is not None:
         ordered = ordered.where(F.col("crawl_order") <= max_pages)
@@ -126,9 +123,25 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
     )
 
 
+def _queued(spark: SparkSession, state_dir: str, depths) -> DataFrame:
+    return spark.read.parquet(*[f"{state_dir}/level={d}" for d in depths])
+
+
+def _levels(spark: SparkSession, state_dir: str, depths) -> DataFrame:
+    """Visited pages of the given levels: ``page_key, path, parent_key, depth``."""
+    return _queued(spark, state_dir, depths).where("found").select(
+        F.col("name").alias("page_key"), "path", "parent_key", "depth"
+    )
+
+
+def _level(spark: SparkSession, state_dir: str, depth: int) -> DataFrame:
+    return _levels(spark, state_dir, [depth])
+
+
 def missing_names(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Seeds and links a crawl queued that name no page: ``name, depth``."""
-    return spark.read.parquet(f"{state_dir}/missing")
+    """Seeds and links a crawl queued that name no page, at the first depth: ``name, depth``."""
+    queued = _queued(spark, state_dir, range(_complete_levels(spark, state_dir)))
+    return queued.where(~F.col("found")).groupBy("name").agg(F.min("depth").alias("depth"))
 
 
 def reachability(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: str) -> DataFrame:

@@ -159,3 +159,8 @@ def describe_vectors(vectors: DataFrame) -> DataFrame:
         F.count_if(F.forall("vector", lambda x: x == 0)).alias("zero_vectors"),
         F.coalesce(F.max(F.col("word") == ""), F.lit(False)).alias("empty_word"),
     )
+
+
+def preview_vectors(vectors: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` words by code point with their dimension, to eyeball a table."""
+    return _vectors(vectors).orderBy("word").limit(n).select("word", F.size("vector").alias("dimension"), "vector")
