@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from lexispark.functions.vectors import as_double
 
 SCALE = 1_000_000  # similarity is ordered after rounding to six places
-QUERY_CHUNK = 512  # query rows scored per matrix product inside one block
+CHUNK_CELLS = 1 << 24  # similarities held at once per task (about 128 MB of doubles)
 _EXCLUDED = np.iinfo(np.int64).min
 
 
@@ -60,8 +60,9 @@ def top_k_block(
         return
     index = {w: i for i, w in enumerate(words)} if exclusions is not None else None
     tie_break = (n_words - 1 - np.arange(n_words, dtype=np.int64))[None, :]
-    for start in range(0, len(keys), QUERY_CHUNK):
-        stop = min(start + QUERY_CHUNK, len(keys))
+    chunk = max(16, CHUNK_CELLS // n_words)
+    for start in range(0, len(keys), chunk):
+        stop = min(start + chunk, len(keys))
         sim = cosine_matrix(query_vectors[start:stop], word_vectors)
         skey = rounded_key(sim)
         combined = skey * n_words + tie_break
@@ -166,8 +167,8 @@ def nearest(
     exclude: str | None = None,
     word: str = "word",
     vector: str = "vector",
-    query_block: int = 2048,
-    word_block: int = 8192,
+    query_block: int = 16384,
+    word_block: int = 65536,
 ) -> DataFrame:
     """Exact k nearest words by cosine for every query vector.
 
@@ -178,6 +179,12 @@ def nearest(
     Returns ``key, rank int (from 1), word, similarity double``. Similarity is
     computed in double and is 0 when either norm is 0. Ordering: similarity
     rounded to six places descending, then word ascending.
+
+    Every word row is sent to each query block and every query row to each
+    word block, so the shuffle is about ``queries * words / word_block +
+    words * queries / query_block`` vectors; the defaults keep a block near
+    100 MB of vectors per side, and the similarity matrix is scored in chunks
+    of about 128 MB.
     """
     spark = queries.sparkSession
     key_type = queries.schema[key].dataType
