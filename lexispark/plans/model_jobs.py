@@ -60,6 +60,17 @@ def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_publish(spark, corpus_sentences(spark, data_dir), fresh_dir(spark, "w2v"))
 
 
+def train_from_text_files(spark: SparkSession, path: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Word vectors from a folder of text files, each line one sentence.
+
+    The files are read as lines with a declared schema, cleaned and tokenized,
+    then trained, saved and published like :func:`train_word_vectors`.
+    """
+    lines = spread(files.read_corpus(spark, path).select("text"))
+    sentences = lines.select(tf.tokens("text").alias("words"))
+    return train_and_publish(spark, sentences, out_dir or fresh_dir(spark, "w2v"), **params)
+
+
 def train_word_vectors_multi_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors with the configured ten passes over the corpus."""
     return train_and_publish(spark, corpus_sentences(spark, data_dir), fresh_dir(spark, "w2v"), max_iter=10)
@@ -105,15 +116,18 @@ def min_count_training_sweep(spark: SparkSession, data_dir: str, thresholds=text
 def frequent_word_neighbours(spark: SparkSession, data_dir: str, top: int = 6, k: int = 10,
                              min_count: int = 5) -> DataFrame:
     """Train with minimum count 5, then the ten nearest words to the six most frequent words."""
-    sentences = corpus_sentences(spark, data_dir)
-    out = fresh_dir(spark, "w2v-frequent")
-    words = train_and_publish(spark, sentences, out, min_count=min_count)
-    frequent = (
+    # tokens are kept for both the frequency report and the trainer's two passes
+    sentences = corpus_sentences(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    top_words = (
         text_ops.vocabulary(sentences)
         .orderBy(F.desc("count"), F.asc("word"))
         .limit(top)
-        .select(F.monotonically_increasing_id().alias("query_id"), "word")
+        .collect()
+    )
+    frequent = spark.createDataFrame(
+        [(i, r.word) for i, r in enumerate(top_words)], "query_id long, word string"
     )
+    words = train_and_publish(spark, sentences, fresh_dir(spark, "w2v-frequent"), min_count=min_count)
     return sim.synonyms(words, frequent, k=k).select("original_word", "rank", "word", "similarity")
 
 
