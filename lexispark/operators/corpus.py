@@ -144,6 +144,24 @@ def missing_names(spark: SparkSession, state_dir: str) -> DataFrame:
     return queued.where(~F.col("found")).groupBy("name").agg(F.min("depth").alias("depth"))
 
 
+def level_sizes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per crawl level: pages visited and names first queued there that name no page.
+
+    Returns ``depth int, pages bigint, missing bigint``.
+    """
+    queued = _queued(spark, state_dir, range(_complete_levels(spark, state_dir)))
+    pages = queued.where("found").groupBy("depth").agg(F.count(F.lit(1)).alias("pages"))
+    missing = (
+        queued.where(~F.col("found")).groupBy("name").agg(F.min("depth").alias("depth"))
+        .groupBy("depth").agg(F.count(F.lit(1)).alias("missing"))
+    )
+    return pages.join(missing, "depth", "full").select(
+        F.col("depth").cast("int"),
+        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
+        F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
+    )
+
+
 def reachability(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: str) -> DataFrame:
     """Every page reachable from the link seeds with its least link distance.
 

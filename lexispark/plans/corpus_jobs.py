@@ -36,6 +36,13 @@ def crawl_order(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_
     return corpus.crawl(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state, max_pages=max_pages)
 
 
+def crawl_level_sizes(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_PAGES) -> DataFrame:
+    """Pages visited and dangling names per level of a breadth-first crawl, to size a budget."""
+    state = fresh_dir(spark, "crawl")
+    corpus.crawl(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state, max_pages=max_pages)
+    return corpus.level_sizes(spark, state)
+
+
 def link_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page reachable from the link seeds with its shortest link distance."""
     state = fresh_dir(spark, "reach")
@@ -140,6 +147,14 @@ def store_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_ops.vocabulary(stored.select(tf.tokens("text").alias("words")))
 
 
+def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean word vector of every stored document (the latest write per slug), for grouping documents."""
+    vectors = read_table(spark, data_dir, "model_vectors").select("word", "vector")
+    stored = corpus.stored_documents(_writes(spark, data_dir))
+    tokens = stored.select("slug", tf.tokens("text").alias("words"))
+    return mo.embed_texts(tokens, vectors, key="slug", dimension=100)
+
+
 def document_topic_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten vocabulary words nearest to each stored document's mean word vector."""
     vectors = read_table(spark, data_dir, "model_vectors").select("word", "vector")

@@ -204,3 +204,24 @@ def test_bm25_blocks_do_not_change_the_answer(spark, mid_dir):
     many = corpus.search_pages(pages, phrases, phrase_block=2, page_block=40)
     key = lambda r: (r.seed_pos, r.rank, r.page_key, round(r.score, 9))
     assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
+
+
+def test_level_sizes_match_a_plain_queue(spark, mid_dir):
+    pages = {k: list(v) for k, v in duckdb.sql(f"select page_key, links from '{mid_dir}/link_pages.parquet'").fetchall()}
+    seeds = [s for s, in duckdb.sql(
+        f"select seed from '{mid_dir}/crawl_seeds.parquet' where kind = 'link' order by seed_pos").fetchall()]
+    want = collections.Counter(d for _, _, d, _ in _queue_crawl(pages, seeds, math.inf))
+    got = {r.depth: r.pages for r in corpus_jobs.crawl_level_sizes(spark, mid_dir).collect() if r.pages}
+    assert got == dict(want)
+
+
+def test_document_vectors_average_the_stored_text(spark):
+    writes = spark.createDataFrame([(1, "Doc", "king unknown"), (2, "doc", "man man")],
+                                   "write_seq long, title string, text string")
+    vecs = spark.createDataFrame([("king", [1.0, 0.0]), ("man", [0.0, 2.0])], "word string, vector array<float>")
+    from lexispark.operators import model as mo
+
+    stored = corpus.stored_documents(writes)
+    got = {r.slug: r.embedding for r in mo.embed_texts(
+        stored.select("slug", tf.tokens("text").alias("words")), vecs, key="slug", dimension=2).collect()}
+    assert got == {"doc": [0.0, 2.0]}
