@@ -250,6 +250,7 @@ def approximate_nearest(
     probes: int | None = None,
     block: int = 4096,
     seed: int = 42,
+    exact_below: int = 65536,
 ) -> DataFrame:
     """Approximate k nearest words by cosine with an inverted-file index.
 
@@ -262,7 +263,9 @@ def approximate_nearest(
     cosine k-means cannot place, form one extra list that every query probes.
 
     Returned similarities are exact cosines; only the candidate set is
-    approximate. Same columns and ordering as :func:`nearest`.
+    approximate. Same columns and ordering as :func:`nearest`. Tables with
+    fewer than ``exact_below`` words fit in one exact word block, where an
+    index saves nothing, so they are searched exactly.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -273,6 +276,9 @@ def approximate_nearest(
     n_words = w.count()
     if n_words == 0:
         return _empty_result(spark, key, key_type)
+    if n_words < exact_below:
+        return nearest(queries, vectors, k=k, key=key, query_vector=query_vector, exclude=exclude,
+                       word=word, vector=vector)
     lists = lists or max(1, int(round(math.sqrt(n_words))))
     probes = min(lists, probes or max(1, int(math.ceil(lists * 0.25))))
     nonzero = F.exists("_vec", lambda x: x != 0)
