@@ -21,8 +21,11 @@ def status_time(text) -> Column:
 
 
 def counter(value) -> Column:
-    """Counters arrive as integers or floats such as ``4.0``; parse as double, keep as bigint."""
-    return _col(value).cast("double").cast("bigint")
+    """Counters arrive as integers or floats such as ``4.0``; parse as double, keep as bigint.
+
+    A value outside the bigint range becomes null instead of failing the job.
+    """
+    return _col(value).try_cast("double").try_cast("bigint")
 
 
 def seconds_between(start, end) -> Column:
