@@ -152,6 +152,19 @@ def write_relation_results(results: DataFrame, path: str) -> None:
     )
 
 
+def write_results(results: DataFrame, path: str, layout: str) -> None:
+    """Write a result table in one of its layouts: ``synonyms`` (indexed CSV with
+    header), ``relations`` (four-column CSV without header) or ``parquet``."""
+    if layout == "synonyms":
+        write_synonym_results(results, path)
+    elif layout == "relations":
+        write_relation_results(results, path)
+    elif layout == "parquet":
+        results.write.mode("overwrite").parquet(path)
+    else:
+        raise ValueError("layout must be 'synonyms', 'relations' or 'parquet'")
+
+
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path``: ``file_name, line_no (from 1), text``.
 
