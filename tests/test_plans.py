@@ -40,3 +40,15 @@ def test_synonym_scan_reads_two_columns(spark, small_dir):
 
     plan = _plan(vector_jobs.unknown_query_words(spark, small_dir))
     assert "ReadSchema: struct<word:string,vector:array<float>>" in plan or "ReadSchema: struct<word:string>" in plan
+
+
+def test_searches_never_pair_rows_with_a_cross_join(spark, small_dir):
+    from lexispark.plans import corpus_jobs, vector_jobs
+
+    jobs = [vector_jobs.synonyms, vector_jobs.relations, vector_jobs.analogy,
+            vector_jobs.vocabulary_neighbour_graph, vector_jobs.approximate_synonyms,
+            corpus_jobs.search_pages, corpus_jobs.document_topic_words]
+    for job in jobs:
+        plan = _plan(job(spark, small_dir))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+        assert "BatchEvalPython" not in plan, job.__name__
