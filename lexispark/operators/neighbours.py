@@ -249,6 +249,7 @@ def approximate_nearest(
     lists: int | None = None,
     probes: int | None = None,
     block: int = 4096,
+    query_block: int = 4096,
     seed: int = 42,
     exact_below: int = 65536,
 ) -> DataFrame:
@@ -257,9 +258,11 @@ def approximate_nearest(
     Words are clustered into ``lists`` groups by Spark ML k-means with cosine
     distance (``sqrt(words)`` by default). Each query probes its ``probes``
     nearest centroids and is scored exactly against the words of those lists
-    only, so the work is about ``probes / lists`` of an exact search. Lists are
-    split into hash sub-blocks of at most ``block`` words, so a list holding a
-    third of the vocabulary still spreads over many tasks. Zero vectors, which
+    only, so the work is about ``probes / lists`` of an exact search. Each list
+    is split into hash sub-blocks of about ``block`` words, and the queries
+    probing it into sub-blocks of about ``query_block``, so a list holding a
+    third of the vocabulary, or probed by most queries, still spreads over
+    many bounded tasks. Zero vectors, which
     cosine k-means cannot place, form one extra list that every query probes.
 
     Returned similarities are exact cosines; only the candidate set is
@@ -294,13 +297,6 @@ def approximate_nearest(
     assigned = assigned.unionByName(
         w.where(~nonzero).select("_word", "_vec", F.lit(-1).cast("long").alias("_list"))
     )
-    sizes = assigned.groupBy("_list").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_list", F.ceil(F.col("_n") / F.lit(block)).cast("long").alias("_subs")
-    )
-    words = assigned.join(F.broadcast(sizes), "_list").select(
-        "_word", "_vec", F.col("_list").alias("_qb"),
-        F.pmod(F.xxhash64("_word"), F.col("_subs")).alias("_wb"),
-    )
     q = queries.where(F.col(query_vector).isNotNull()).select(
         F.col(key).alias("_key"),
         as_double(query_vector).alias("_qvec"),
@@ -309,15 +305,28 @@ def approximate_nearest(
     probe_lists = nearest(
         q.select("_key", "_qvec"), centres, k=probes, key="_key", query_vector="_qvec"
     ).select("_key", F.col("word").cast("long").alias("_list"))
-    zero_list = q.select("_key", F.lit(-1).cast("long").alias("_list"))
-    probed = probe_lists.unionByName(zero_list).join(F.broadcast(sizes), "_list")
-    qb = probed.join(q, "_key").select(
-        "_key", "_qvec", *(["_excl"] if exclude else []), F.col("_list").alias("_qb"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_subs") - 1)).alias("_wb"),
+    probed = probe_lists.unionByName(q.select("_key", F.lit(-1).cast("long").alias("_list")))
+    # per list (one row each): word sub-blocks, and query sub-blocks for lists many queries probe
+    word_counts = assigned.groupBy("_list").agg(F.count(F.lit(1)).alias("_nw"))
+    query_counts = probed.groupBy("_list").agg(F.count(F.lit(1)).alias("_nq"))
+    sizes = word_counts.join(query_counts, "_list").select(
+        "_list",
+        F.ceil(F.col("_nw") / F.lit(block)).cast("long").alias("_wsubs"),
+        F.ceil(F.col("_nq") / F.lit(query_block)).cast("long").alias("_qsubs"),
+    )
+    words = assigned.join(F.broadcast(sizes), "_list").select(
+        "_word", "_vec", "_list",
+        F.pmod(F.xxhash64("_word"), F.col("_wsubs")).alias("_ws"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_qsubs") - 1)).alias("_qs"),
+    )
+    qb = probed.join(F.broadcast(sizes), "_list").join(q, "_key").select(
+        "_key", "_qvec", *(["_excl"] if exclude else []), "_list",
+        F.pmod(F.xxhash64("_key"), F.col("_qsubs")).alias("_qs"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_wsubs") - 1)).alias("_ws"),
     )
     candidates = (
-        qb.groupBy("_qb", "_wb")
-        .cogroup(words.groupBy("_qb", "_wb"))
+        qb.groupBy("_list", "_qs", "_ws")
+        .cogroup(words.groupBy("_list", "_qs", "_ws"))
         .applyInPandas(_block_scorer(key_type, k, exclude is not None), _candidate_schema(key_type))
     )
     return _finish(merge_top_k(candidates, k), key)

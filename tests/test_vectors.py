@@ -116,6 +116,10 @@ def test_approximate_search_recall(spark):
     approx_df = nb.approximate_nearest(queries, vecs, k=10, key="_q", exclude="_x", exact_below=0)
     approx = {(r["_q"], r.word) for r in approx_df.collect()}
     assert len(exact & approx) / len(exact) >= 0.9
+    # splitting lists and their queries into sub-blocks changes nothing
+    split = nb.approximate_nearest(queries, vecs, k=10, key="_q", exclude="_x", exact_below=0,
+                                   block=64, query_block=50)
+    assert {(r["_q"], r.word) for r in split.collect()} == approx
     # similarities returned are exact cosines
     sample = approx_df.where(F.col("_q") == "w5").orderBy("rank").collect()
     m = {w: np.array(v) for w, v in rows}
