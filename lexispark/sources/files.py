@@ -210,19 +210,19 @@ def write_run_table(rows: DataFrame, folder: str, table: str, run: str = "app_id
                     order: tuple[str, ...] | None = None) -> str:
     """Write one indexed CSV table per run under ``folder/table/<run>/``.
 
-    Each run's rows are numbered from 0 in the unnamed first column; times are
-    written as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC. Output is overwritten.
+    Each run's rows are numbered from 0 in the unnamed first column, in
+    ``order`` (the first column by default); times are written as
+    ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC. A large run is numbered and written
+    by several tasks, so its folder may hold several files. Output is
+    overwritten.
     """
     cols = [c for c in rows.columns if c != run]
     order_cols = list(order or cols[:1])
-    w = Window.partitionBy(run).orderBy(*order_cols)
-    indexed = rows.select(
-        run, (F.row_number().over(w) - 1).alias(INDEX_COLUMN), *cols
-    )
+    numbered = with_position(rows, order_cols, "_index", start=0, partition_by=[run])
+    indexed = numbered.select(run, F.col("_index").alias(INDEX_COLUMN), *cols)
     out = f"{folder}/{table}"
     (
-        indexed.repartition(run)
-        .write.mode("overwrite")
+        indexed.write.mode("overwrite")
         .partitionBy(run)
         .option("header", "true")
         .option("escape", '"')

@@ -66,3 +66,23 @@ def test_result_files_are_ordered_and_indexed(spark):
                    for f in sorted(os.listdir(path)) if f.startswith("part-"))
     lines = [l for l in text.splitlines() if l and not l.startswith(",word")]
     assert lines == ["0,a,0.9,q1", "1,c,0.4,q1", "0,b,0.5,q2"]
+
+
+def test_positions_restart_per_group_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from lexispark.operators.ordering import with_position
+
+    # one group holds most rows, so it spans several range partitions
+    df = spark.range(3000).select(
+        F.when(F.col("id") < 2500, F.lit("hot")).when(F.col("id") < 2900, F.lit("cold")).alias("g"),
+        (F.col("id") * 7 % 3001).alias("v"),
+    )
+    got = with_position(df, ["v"], "pos", start=0, partitions=6, partition_by=["g"]).collect()
+    assert len(got) == 3000 and {r.g for r in got} == {"hot", "cold", None}
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r.v, r.pos))
+    for rows in by_group.values():
+        rows.sort()
+        assert [p for _, p in rows] == list(range(len(rows)))
