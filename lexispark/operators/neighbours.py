@@ -24,14 +24,14 @@ from pyspark.sql import types as T
 
 from lexispark.functions.vectors import as_double
 
-SCALE = 1_000_000  # similarity is ordered after rounding to six places
+PLACES = 6  # similarity is ordered after rounding to six decimal places by default
 CHUNK_CELLS = 1 << 24  # similarities held at once per task (about 128 MB of doubles)
 _EXCLUDED = np.iinfo(np.int64).min
 
 
-def rounded_key(sim: np.ndarray) -> np.ndarray:
-    """Similarity rounded half away from zero to six places, as an integer count of 1e-6."""
-    return (np.sign(sim) * np.floor(np.abs(sim) * SCALE + 0.5)).astype(np.int64)
+def rounded_key(sim: np.ndarray, places: int = 6) -> np.ndarray:
+    """Similarity rounded half away from zero to ``places`` decimals, as an integer count."""
+    return (np.sign(sim) * np.floor(np.abs(sim) * (10.0 ** places) + 0.5)).astype(np.int64)
 
 
 def cosine_matrix(queries: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -48,6 +48,7 @@ def top_k_block(
     words: np.ndarray,
     word_vectors: np.ndarray,
     k: int,
+    places: int = PLACES,
 ):
     """Local top-k of one block: yields (query key, word, similarity, rounded key) rows.
 
@@ -64,7 +65,7 @@ def top_k_block(
     for start in range(0, len(keys), chunk):
         stop = min(start + chunk, len(keys))
         sim = cosine_matrix(query_vectors[start:stop], word_vectors)
-        skey = rounded_key(sim)
+        skey = rounded_key(sim, places)
         combined = skey * n_words + tie_break
         if exclusions is not None:
             for row, excluded in enumerate(exclusions[start:stop]):
@@ -91,7 +92,7 @@ def top_k_block(
         )
 
 
-def _block_scorer(key_type: T.DataType, k: int, with_exclusions: bool):
+def _block_scorer(key_type: T.DataType, k: int, with_exclusions: bool, places: int = PLACES):
     def score(query_pdf: pd.DataFrame, word_pdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame(
             {"_key": pd.Series([], dtype=object), "_word": pd.Series([], dtype=object),
@@ -108,7 +109,7 @@ def _block_scorer(key_type: T.DataType, k: int, with_exclusions: bool):
         exclusions = None
         if with_exclusions:
             exclusions = [None if e is None else list(e) for e in query_pdf["_excl"]]
-        parts = list(top_k_block(keys, query_vectors, exclusions, words, word_vectors, k))
+        parts = list(top_k_block(keys, query_vectors, exclusions, words, word_vectors, k, places))
         if not parts:
             return empty
         return pd.DataFrame(
@@ -169,6 +170,7 @@ def nearest(
     vector: str = "vector",
     query_block: int = 16384,
     word_block: int = 65536,
+    places: int = PLACES,
 ) -> DataFrame:
     """Exact k nearest words by cosine for every query vector.
 
@@ -178,7 +180,8 @@ def nearest(
 
     Returns ``key, rank int (from 1), word, similarity double``. Similarity is
     computed in double and is 0 when either norm is 0. Ordering: similarity
-    rounded to six places descending, then word ascending.
+    rounded to ``places`` decimals (six by default) descending, then word
+    ascending; with 12 places the order is by the similarity itself.
 
     Every word row is sent to each query block and every query row to each
     word block, so the shuffle is about ``queries * words / word_block +
@@ -211,7 +214,7 @@ def nearest(
     candidates = (
         qb.groupBy("_qb", "_wb")
         .cogroup(wb.groupBy("_qb", "_wb"))
-        .applyInPandas(_block_scorer(key_type, k, exclude is not None), _candidate_schema(key_type))
+        .applyInPandas(_block_scorer(key_type, k, exclude is not None, places), _candidate_schema(key_type))
     )
     return _finish(merge_top_k(candidates, k), key)
 
@@ -252,6 +255,7 @@ def approximate_nearest(
     query_block: int = 4096,
     seed: int = 42,
     exact_below: int = 65536,
+    places: int = PLACES,
 ) -> DataFrame:
     """Approximate k nearest words by cosine with an inverted-file index.
 
@@ -281,7 +285,7 @@ def approximate_nearest(
         return _empty_result(spark, key, key_type)
     if n_words < exact_below:
         return nearest(queries, vectors, k=k, key=key, query_vector=query_vector, exclude=exclude,
-                       word=word, vector=vector)
+                       word=word, vector=vector, places=places)
     lists = lists or max(1, int(round(math.sqrt(n_words))))
     probes = min(lists, probes or max(1, int(math.ceil(lists * 0.25))))
     nonzero = F.exists("_vec", lambda x: x != 0)
@@ -303,7 +307,7 @@ def approximate_nearest(
         *([F.col(exclude).alias("_excl")] if exclude else []),
     )
     probe_lists = nearest(
-        q.select("_key", "_qvec"), centres, k=probes, key="_key", query_vector="_qvec"
+        q.select("_key", "_qvec"), centres, k=probes, key="_key", query_vector="_qvec", places=12
     ).select("_key", F.col("word").cast("long").alias("_list"))
     probed = probe_lists.unionByName(q.select("_key", F.lit(-1).cast("long").alias("_list")))
     # per list (one row each): word sub-blocks, and query sub-blocks for lists many queries probe
@@ -327,6 +331,6 @@ def approximate_nearest(
     candidates = (
         qb.groupBy("_list", "_qs", "_ws")
         .cogroup(words.groupBy("_list", "_qs", "_ws"))
-        .applyInPandas(_block_scorer(key_type, k, exclude is not None), _candidate_schema(key_type))
+        .applyInPandas(_block_scorer(key_type, k, exclude is not None, places), _candidate_schema(key_type))
     )
     return _finish(merge_top_k(candidates, k), key)

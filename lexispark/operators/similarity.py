@@ -44,7 +44,7 @@ def _word_queries(query_words: DataFrame, vectors: DataFrame, word: str, exclude
 
 def nearest_to_words(
     vectors: DataFrame, query_words: DataFrame, k: int = 10, word: str = "word",
-    exclude_self: bool = False,
+    exclude_self: bool = False, places: int = 6,
 ) -> DataFrame:
     """k nearest words to each query word's vector.
 
@@ -54,7 +54,7 @@ def nearest_to_words(
     vecs = _vectors(vectors)
     queries = _word_queries(query_words, vecs, word, exclude_self)
     answers = nearest(
-        queries, vecs, k=k, key="_qword", exclude="_exclude" if exclude_self else None
+        queries, vecs, k=k, key="_qword", exclude="_exclude" if exclude_self else None, places=places
     )
     asked = query_words.select("query_id", F.col(word).alias("original_word"))
     return asked.join(answers, asked["original_word"] == answers["_qword"], "inner").select(
@@ -63,9 +63,12 @@ def nearest_to_words(
 
 
 def synonyms(vectors: DataFrame, query_words: DataFrame, k: int = 10, word: str = "word",
-             on_missing: str = "skip") -> DataFrame:
+             on_missing: str = "skip", places: int = 6) -> DataFrame:
     """k nearest words to each query word, the word itself excluded.
 
+    Neighbours are ordered by similarity rounded to ``places`` decimals, then
+    by word; 12 places orders by the similarity itself.
+
     ``on_missing='skip'`` drops null and unknown words (list them with
     :func:`unknown_words`); ``'error'`` raises if there are any.
     """
@@ -75,7 +78,7 @@ def synonyms(vectors: DataFrame, query_words: DataFrame, k: int = 10, word: str
         missing = unknown_words(query_words, vectors, word).limit(1).collect()
         if missing:
             raise KeyError(f"query word not in the vector table: {missing[0]['word']!r}")
-    return nearest_to_words(vectors, query_words, k=k, word=word, exclude_self=True)
+    return nearest_to_words(vectors, query_words, k=k, word=word, exclude_self=True, places=places)
 
 
 def attach_vectors(triples: DataFrame, vectors: DataFrame) -> DataFrame:

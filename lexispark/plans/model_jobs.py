@@ -128,7 +128,8 @@ def frequent_word_neighbours(spark: SparkSession, data_dir: str, top: int = 6, k
         [(i, r.word) for i, r in enumerate(top_words)], "query_id long, word string"
     )
     words = train_and_publish(spark, sentences, fresh_dir(spark, "w2v-frequent"), min_count=min_count)
-    return sim.synonyms(words, frequent, k=k).select("original_word", "rank", "word", "similarity")
+    # learned similarities are ranked by their own value, ties by word
+    return sim.synonyms(words, frequent, k=k, places=12).select("original_word", "rank", "word", "similarity")
 
 
 def train_then_synonyms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -138,7 +139,7 @@ def train_then_synonyms(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     loaded = mo.load_model(f"{out}/model")
     words = mo.word_vectors(loaded)
     queries = read_table(spark, data_dir, "query_words").select("query_id", "word")
-    answers = sim.synonyms(words, queries, k=k)
+    answers = sim.synonyms(words, queries, k=k, places=12)
     result_path = f"{out}/synonyms"
     files.write_synonym_results(
         answers.withColumn("index", F.col("rank") - 1), result_path

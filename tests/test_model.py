@@ -74,3 +74,21 @@ def test_line_vectors_match_the_model_transform(spark, trained):
     theirs = trained.model.setInputCol("words").setOutputCol("v").transform(lines)
     for r in theirs.select("id", vector_to_array("v").alias("v")).collect():
         assert np.allclose(ours[r.id], r.v, atol=1e-6)
+
+
+def test_frequent_word_neighbours_invariants(spark, small_dir):
+    from lexispark.plans import model_jobs, text_jobs
+
+    rows = model_jobs.frequent_word_neighbours(spark, small_dir).collect()
+    counts = {r.word: r["count"] for r in text_jobs.vocabulary_counts(spark, small_dir).collect()}
+    top6 = [w for w, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:6]]
+    assert len(rows) == 60 and sorted({r.original_word for r in rows}) == sorted(top6)
+    by_word = {}
+    for r in rows:
+        by_word.setdefault(r.original_word, []).append(r)
+    for word, rs in by_word.items():
+        rs.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rs] == list(range(1, 11))
+        assert len({r.word for r in rs}) == 10 and word not in {r.word for r in rs}
+        assert all(counts[r.word] >= 5 and -1.0 <= r.similarity <= 1.0 for r in rs)
+        assert all(a.similarity >= b.similarity for a, b in zip(rs, rs[1:]))
