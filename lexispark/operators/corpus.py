@@ -263,6 +263,21 @@ def search_pages(pages: DataFrame, phrases: DataFrame, k: int = 10, k1: float =
     )
 
 
+def with_snippets(results: DataFrame, pages: DataFrame, phrases: DataFrame, width: int = 160) -> DataFrame:
+    """Add ``snippet`` to search results: ``width`` characters of the page text
+    starting a little before the first occurrence of any phrase token (the
+    start of the text when none occurs)."""
+    tokens = phrases.select("seed_pos", tf.tokens("seed").alias("_terms"))
+    text = pages.select("page_key", F.col("text").alias("_text"))
+    joined = results.join(tokens, "seed_pos", "left").join(text, "page_key", "left")
+    lowered = F.lower(F.coalesce(F.col("_text"), F.lit("")))
+    first = F.array_min(F.transform(F.coalesce(F.col("_terms"), F.array().cast("array<string>")),
+                                    lambda t: F.nullif(F.position(t, lowered), F.lit(0))))
+    start = F.greatest(F.coalesce(first, F.lit(1)) - F.lit(width // 4), F.lit(1))
+    snippet = F.coalesce(F.col("_text"), F.lit("")).substr(start, F.lit(width))
+    return joined.withColumn("snippet", snippet).drop("_terms", "_text")
+
+
 def _bm25_block(k: int):
     import pandas as pd
 

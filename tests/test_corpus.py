@@ -225,3 +225,14 @@ def test_document_vectors_average_the_stored_text(spark):
     got = {r.slug: r.embedding for r in mo.embed_texts(
         stored.select("slug", tf.tokens("text").alias("words")), vecs, key="slug", dimension=2).collect()}
     assert got == {"doc": [0.0, 2.0]}
+
+
+def test_snippets_start_near_the_first_matching_term(spark):
+    pages = spark.createDataFrame([("p1", "x" * 100 + " Cherry pie " + "y" * 100), ("p2", "no match here")],
+                                  "page_key string, text string")
+    phrases = spark.createDataFrame([(1, "cherry")], "seed_pos long, seed string")
+    results = spark.createDataFrame([(1, 1, "p1", 1.0), (1, 2, "p2", 0.5)],
+                                    "seed_pos long, rank int, page_key string, score double")
+    got = {r.page_key: r.snippet for r in corpus.with_snippets(results, pages, phrases, width=40).collect()}
+    assert "Cherry pie" in got["p1"] and len(got["p1"]) == 40
+    assert got["p2"] == "no match here"

@@ -93,3 +93,18 @@ def test_document_stream_keeps_largest_write_seq(spark, mid_dir):
     got = {r.slug: (r.write_seq, r.title, r.text) for r in cs.upsert_stream(spark, landing, out).read().collect()}
     want = {r.slug: (r.write_seq, r.title, r.text) for r in corpus_jobs.upsert_documents(spark, mid_dir).collect()}
     assert got == want
+
+
+def test_watermarked_dedupe_keeps_every_attempt(spark, mid_dir):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    staging = _landing(spark, "staging")
+    _split_into_files(spark, f"{mid_dir}/status_snapshots.parquet", staging, 2, "snapshot_id")
+    landing, out = _landing(spark, "landing"), _landing(spark, "status")
+    os.makedirs(landing)
+    for part in ("part0", "part1"):
+        _arrive(staging, part, landing)
+    _arrive(staging, "part0", landing, "-again")
+    tables = ss.track_status(spark, landing, out, tables=("attempts",), dedupe_within="3650 days")["tables"]
+    snaps = spark.read.parquet(f"{mid_dir}/status_snapshots.parquet")
+    cols = ["snapshot_id", "app_id", "attempt_id", "start_time", "end_time", "completed"]
+    assert rows_of(tables["attempts"].read().toPandas(), cols) == rows_of(runs.attempt_table(snaps).toPandas(), cols)
