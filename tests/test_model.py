@@ -6,7 +6,6 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from lexispark.operators import model as mo
 from lexispark.operators import similarity as sim

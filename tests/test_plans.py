@@ -3,7 +3,6 @@
 import contextlib
 import io
 
-from pyspark.sql import functions as F
 
 from lexispark.operators import neighbours as nb
 from lexispark.plans import run_jobs, text_jobs

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from lexispark.functions.status import parsed_array, status_time
 from lexispark.operators import runs

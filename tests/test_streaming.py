@@ -2,7 +2,6 @@
 
 import os
 import shutil
-import uuid
 
 from lexispark.operators import runs
 from lexispark.streaming import corpus as cs
