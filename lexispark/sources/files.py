@@ -110,12 +110,12 @@ def write_terms(words: DataFrame, path: str, column: str = "word", order: str =
     """Write words as a headerless one-column CSV in ``order``: null unquoted, empty quoted.
 
     Lines are built with :func:`csv_field` and written as text, because the
-    CSV writer skips a record whose only field is null.
+    CSV writer skips a record whose only field is null. The global sort writes
+    range-ordered part files, so the files read in name order are in ``order``.
     """
     (
         words.orderBy(order)
         .select(csv_field(column).alias("value"))
-        .coalesce(1)
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .text(path)

@@ -85,3 +85,22 @@ def test_positions_restart_per_group_across_partitions(spark):
     for rows in by_group.values():
         rows.sort()
         assert [p for _, p in rows] == list(range(len(rows)))
+
+
+def test_query_words_spanning_many_part_files_keep_file_order(spark):
+    from pyspark.sql import functions as F
+
+    words = spark.range(1, 5001).select(
+        F.col("id").alias("query_id"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.concat(F.lit("w"), F.col("id").cast("string"))).alias("word"),
+    ).repartition(7)
+    path = _fresh(spark, "many")
+    # keep the sort's partitions apart so the file is written as several parts
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.write_terms(words, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) > 1
+    got = [tuple(r) for r in files.read_terms(spark, path).orderBy("query_id").collect()]
+    assert got == [tuple(r) for r in words.orderBy("query_id").collect()]
