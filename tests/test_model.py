@@ -91,3 +91,20 @@ def test_frequent_word_neighbours_invariants(spark, small_dir):
         assert len({r.word for r in rs}) == 10 and word not in {r.word for r in rs}
         assert all(counts[r.word] >= 5 and -1.0 <= r.similarity <= 1.0 for r in rs)
         assert all(a.similarity >= b.similarity for a, b in zip(rs, rs[1:]))
+
+
+def test_synonyms_agree_with_the_model_find_synonyms(spark, trained):
+    words = mo.word_vectors(trained.model)
+    probes = TOPIC_A[:3] + TOPIC_B[:3]
+    q = spark.createDataFrame([(i, w) for i, w in enumerate(probes)], "query_id long, word string")
+    ours = {}
+    for r in sim.synonyms(words, q, k=5, places=12).orderBy("query_id", "rank").collect():
+        ours.setdefault(r.original_word, []).append((r.word, r.similarity))
+    for w in probes:
+        theirs = [(r.word, r.similarity) for r in trained.model.findSynonyms(w, 5).collect()]
+        assert [s for _, s in ours[w]] == pytest.approx([s for _, s in theirs], abs=1e-5)
+        # words agree wherever neighbouring scores are not within float error
+        for i, ((a, sa), (b, _)) in enumerate(zip(ours[w], theirs)):
+            close = [abs(sa - s) < 1e-5 for _, s in theirs]
+            if sum(close) == 1:
+                assert a == b
