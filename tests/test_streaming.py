@@ -107,3 +107,27 @@ def test_watermarked_dedupe_keeps_every_attempt(spark, mid_dir):
     snaps = spark.read.parquet(f"{mid_dir}/status_snapshots.parquet")
     cols = ["snapshot_id", "app_id", "attempt_id", "start_time", "end_time", "completed"]
     assert rows_of(tables["attempts"].read().toPandas(), cols) == rows_of(runs.attempt_table(snaps).toPandas(), cols)
+
+
+def test_current_table_compaction_keeps_the_same_rows(spark):
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from lexispark.streaming.sinks import CurrentTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="lexispark-sink-"), "t")
+    table = CurrentTable(spark, path, ["k"], schema, compact_every=3)
+    batches = [
+        ([("a",), ("b",)], [("a", 1), ("a", 2), ("b", 1)]),
+        ([("b",)], [("b", 5)]),
+        ([("a",)], []),  # a's rows are gone
+        ([("c",), (None,)], [("c", 7), (None, 9)]),
+        ([("b",)], [("b", 6)]),
+    ]
+    for i, (keys, rows) in enumerate(batches):
+        table.replace(spark.createDataFrame(keys, "k string"), spark.createDataFrame(rows, schema), i)
+    assert os.path.isdir(os.path.join(path, "snapshot"))
+    got = sorted((tuple(r) for r in table.read().collect()), key=repr)
+    assert got == sorted([("b", 6), ("c", 7), (None, 9)], key=repr)
