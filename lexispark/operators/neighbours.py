@@ -148,15 +148,18 @@ def block_counts(n_queries: int, n_words: int, parallelism: int,
                  query_block: int, word_block: int) -> tuple[int, int]:
     """Numbers of query and word blocks.
 
-    Word blocks bound the matrix held per task. Query blocks bound the query
-    rows per task and are raised, while queries last, so that at least
-    ``parallelism`` block pairs exist.
+    Word blocks bound the matrix held per task and query blocks the query rows
+    per task. Every extra query block sends the whole word table once more, so
+    query blocks are raised for parallelism (up to ``parallelism`` block pairs,
+    at least 64 queries each) only when the word table is a single block,
+    where that copy is small; a larger table gets its parallelism from its
+    word blocks.
     """
     word_blocks = max(1, math.ceil(n_words / word_block))
     query_blocks = max(1, math.ceil(n_queries / query_block))
-    wanted = math.ceil(parallelism / word_blocks)
-    query_blocks = max(query_blocks, min(wanted, math.ceil(n_queries / 64)))
-    return max(1, query_blocks), word_blocks
+    if word_blocks == 1:
+        query_blocks = max(query_blocks, min(parallelism, math.ceil(n_queries / 64)))
+    return query_blocks, word_blocks
 
 
 def nearest(
