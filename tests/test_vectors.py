@@ -131,3 +131,11 @@ def test_approximate_search_recall(spark):
 def test_describe_vectors(spark, toy):
     r = sim.describe_vectors(toy).first()
     assert (r.words, r.min_dimension, r.max_dimension, r.zero_vectors, r.empty_word) == (6, 3, 3, 1, False)
+
+
+def test_block_counts_replicate_large_tables_only_as_needed():
+    # a small batch against a large vocabulary: no extra copies of the words
+    assert nb.block_counts(500, 20_000_000, 8000, 16384, 65536) == (1, 306)
+    # a one-block vocabulary: queries split for parallelism, 64 or more each
+    assert nb.block_counts(3000, 3000, 8, 16384, 65536) == (8, 1)
+    assert nb.block_counts(100, 3000, 8, 16384, 65536) == (2, 1)
