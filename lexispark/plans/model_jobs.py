@@ -66,7 +66,7 @@ def train_from_text_files(spark: SparkSession, path: str, out_dir: str | None =
     The files are read as lines with a declared schema, cleaned and tokenized,
     then trained, saved and published like :func:`train_word_vectors`.
     """
-    lines = spread(files.read_corpus(spark, path).select("text"))
+    lines = spread(files.read_lines(spark, path))
     sentences = lines.select(tf.tokens("text").alias("words"))
     return train_and_publish(spark, sentences, out_dir or fresh_dir(spark, "w2v"), **params)
 

@@ -165,6 +165,20 @@ def write_results(results: DataFrame, path: str, layout: str) -> None:
         raise ValueError("layout must be 'synonyms', 'relations' or 'parquet'")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as ``text``, in no particular order.
+
+    Lines end at LF only. For jobs that need only the text, such as training.
+    """
+    return (
+        spark.read.format("text")
+        .schema(T.StructType([T.StructField("value", T.StringType())]))
+        .option("lineSep", "\n")
+        .load(path)
+        .select(F.col("value").alias("text"))
+    )
+
+
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path``: ``file_name, line_no (from 1), text``.
 
