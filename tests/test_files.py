@@ -104,3 +104,20 @@ def test_query_words_spanning_many_part_files_keep_file_order(spark):
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) > 1
     got = [tuple(r) for r in files.read_terms(spark, path).orderBy("query_id").collect()]
     assert got == [tuple(r) for r in words.orderBy("query_id").collect()]
+
+
+def test_write_results_layouts(spark):
+    import pytest
+
+    rel = spark.createDataFrame([(1, 2, "a", "b", "c", "y"), (1, 1, "a", "b", "c", "x")],
+                                "query_id long, rank int, word1 string, word2 string, word3 string, word string")
+    path = _fresh(spark, "rel")
+    files.write_results(rel, path, "relations")
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(path)) if f.startswith("part-"))
+    assert text.splitlines() == ["a,b,c,x", "a,b,c,y"]
+    pq = _fresh(spark, "pq")
+    files.write_results(rel, pq, "parquet")
+    assert spark.read.parquet(pq).count() == 2
+    with pytest.raises(ValueError):
+        files.write_results(rel, _fresh(spark, "x"), "excel")

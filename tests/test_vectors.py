@@ -139,3 +139,8 @@ def test_block_counts_replicate_large_tables_only_as_needed():
     # a one-block vocabulary: queries split for parallelism, 64 or more each
     assert nb.block_counts(3000, 3000, 8, 16384, 65536) == (8, 1)
     assert nb.block_counts(100, 3000, 8, 16384, 65536) == (2, 1)
+
+
+def test_preview_lists_first_words_with_dimensions(spark, toy):
+    got = [(r.word, r.dimension) for r in sim.preview_vectors(toy, n=3).collect()]
+    assert got == [("king", 3), ("man", 3), ("prince", 3)]
