@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lexispark.functions import html as hf
 from lexispark.functions import text as tf
 from lexispark.operators.ordering import with_position
+from lexispark.sources.attempts import new_attempt, numbered_steps
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +39,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _level_paths(spark: SparkSession, state_dir: str) -> list[str]:
+    """Complete level tables under ``state_dir``, in level order, up to the first gap."""
+    steps = numbered_steps(spark, state_dir, "level")
+    out = []
+    while len(out) in steps:
+        out.append(steps[len(out)])
+    return out
+
+
 def _complete_levels(spark: SparkSession, state_dir: str) -> int:
     """Number of level tables already written completely under ``state_dir``."""
-    fs, root = _hadoop_fs(spark, state_dir)
-    n = 0
-    while fs.exists(root.suffix(f"/level={n}/_SUCCESS")):
-        n += 1
-    return n
+    return len(_level_paths(spark, state_dir))
 
 
 def link_seeds(seeds: DataFrame, kind: str = "link") -> DataFrame:
@@ -64,7 +70,8 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
     matches a page only by exact equality with ``page_key``; names that match no
     page use no budget and are recorded under ``state_dir/missing``. Each level
     is written to ``state_dir/level=<d>`` before the next starts, so a rerun
-    with the same ``state_dir`` resumes after the last complete level.
+    with the same ``state_dir`` resumes after the last complete level (a level
+    cut off mid-write is written again as a new attempt; nothing is removed).
 
     Returns ``crawl_order bigint, page_key, depth int, parent_key`` for at most
     ``max_pages`` visited pages (all reachable ones when ``None``).
@@ -107,7 +114,7 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
         queued.select(
             "name", "path", "parent_key", F.lit(depth).alias("depth"),
             F.coalesce(F.col("found"), F.lit(False)).alias("found"),
-        ).write.mode("overwrite").parquet(f"{state_dir}/level={depth}")
+        ).write.mode("error").parquet(new_attempt(f"{state_dir}/level={depth}"))
         n = _level(spark, state_dir, depth).count()
         log.info("crawl level %d: %d pages", depth, n)
         if n == 0:
@@ -124,7 +131,8 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
 
 
 def _queued(spark: SparkSession, state_dir: str, depths) -> DataFrame:
-    return spark.read.parquet(*[f"{state_dir}/level={d}" for d in depths])
+    paths = _level_paths(spark, state_dir)
+    return spark.read.parquet(*[paths[d] for d in depths])
 
 
 def _levels(spark: SparkSession, state_dir: str, depths) -> DataFrame:
@@ -176,10 +184,11 @@ def reachability(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_
         if depth == 0:
             names = link_seeds(seeds).select(F.col("name"))
         else:
-            last = spark.read.parquet(f"{state_dir}/level={depth - 1}")
+            paths = _level_paths(spark, state_dir)
+            last = spark.read.parquet(paths[depth - 1])
             if last.limit(1).count() == 0:
                 break
-            ever = spark.read.parquet(*[f"{state_dir}/level={d}" for d in range(depth)])
+            ever = spark.read.parquet(*paths[:depth])
             names = (
                 last.join(graph, "page_key")
                 .select(F.explode("links").alias("name"))
@@ -189,9 +198,9 @@ def reachability(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_
         level = names.join(keys, names["name"] == keys["page_key"], "inner").select(
             "page_key", F.lit(depth).cast("int").alias("depth")
         )
-        level.write.mode("overwrite").parquet(f"{state_dir}/level={depth}")
+        level.write.mode("error").parquet(new_attempt(f"{state_dir}/level={depth}"))
         depth += 1
-    return spark.read.parquet(*[f"{state_dir}/level={d}" for d in range(depth)]).select(
+    return spark.read.parquet(*_level_paths(spark, state_dir)[:depth]).select(
         "page_key", F.col("depth").cast("int")
     )
 

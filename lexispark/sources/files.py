@@ -17,6 +17,11 @@ from lexispark.operators.ordering import with_position
 
 log = logging.getLogger(__name__)
 
+
+def _mode(overwrite: bool) -> str:
+    """Writers refuse an existing path unless the caller asks to replace it."""
+    return "overwrite" if overwrite else "error"
+
 INDEX_COLUMN = ""  # indexed CSV files have an unnamed first column of row numbers
 STATUS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -106,7 +111,8 @@ def csv_field(value) -> "F.Column":
     return F.when(v.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(v)
 
 
-def write_terms(words: DataFrame, path: str, column: str = "word", order: str = "query_id") -> None:
+def write_terms(words: DataFrame, path: str, column: str = "word", order: str = "query_id",
+                overwrite: bool = False) -> None:
     """Write words as a headerless one-column CSV in ``order``: null unquoted, empty quoted.
 
     Lines are built with :func:`csv_field` and written as text, because the
@@ -116,21 +122,22 @@ def write_terms(words: DataFrame, path: str, column: str = "word", order: str =
     (
         words.orderBy(order)
         .select(csv_field(column).alias("value"))
-        .write.mode("overwrite")
+        .write.mode(_mode(overwrite))
         .option("lineSep", "\n")
         .text(path)
     )
 
 
-def write_synonym_results(results: DataFrame, path: str) -> None:
+def write_synonym_results(results: DataFrame, path: str, overwrite: bool = False) -> None:
     """Indexed CSV with header: unnamed 0-based index, word, similarity, original_word.
 
-    Ordered by query id then index; the output folder is overwritten.
+    Ordered by query id then index. An existing folder is an error unless
+    ``overwrite``, which replaces it.
     """
     (
         results.orderBy("query_id", "index")
         .select(F.col("index").alias(INDEX_COLUMN), "word", "similarity", "original_word")
-        .write.mode("overwrite")
+        .write.mode(_mode(overwrite))
         .option("header", "true")
         .option("escape", '"')
         .option("emptyValue", "")
@@ -138,12 +145,15 @@ def write_synonym_results(results: DataFrame, path: str) -> None:
     )
 
 
-def write_relation_results(results: DataFrame, path: str) -> None:
-    """CSV without header: word1, word2, word3, word, ordered by query and rank; overwritten."""
+def write_relation_results(results: DataFrame, path: str, overwrite: bool = False) -> None:
+    """CSV without header: word1, word2, word3, word, ordered by query and rank.
+
+    An existing folder is an error unless ``overwrite``, which replaces it.
+    """
     (
         results.orderBy("query_id", "rank")
         .select("word1", "word2", "word3", "word")
-        .write.mode("overwrite")
+        .write.mode(_mode(overwrite))
         .option("header", "false")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
@@ -152,15 +162,15 @@ def write_relation_results(results: DataFrame, path: str) -> None:
     )
 
 
-def write_results(results: DataFrame, path: str, layout: str) -> None:
+def write_results(results: DataFrame, path: str, layout: str, overwrite: bool = False) -> None:
     """Write a result table in one of its layouts: ``synonyms`` (indexed CSV with
     header), ``relations`` (four-column CSV without header) or ``parquet``."""
     if layout == "synonyms":
-        write_synonym_results(results, path)
+        write_synonym_results(results, path, overwrite)
     elif layout == "relations":
-        write_relation_results(results, path)
+        write_relation_results(results, path, overwrite)
     elif layout == "parquet":
-        results.write.mode("overwrite").parquet(path)
+        results.write.mode(_mode(overwrite)).parquet(path)
     else:
         raise ValueError("layout must be 'synonyms', 'relations' or 'parquet'")
 
@@ -221,14 +231,14 @@ def read_compacted(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def write_run_table(rows: DataFrame, folder: str, table: str, run: str = "app_id",
-                    order: tuple[str, ...] | None = None) -> str:
+                    order: tuple[str, ...] | None = None, overwrite: bool = False) -> str:
     """Write one indexed CSV table per run under ``folder/table/<run>/``.
 
     Each run's rows are numbered from 0 in the unnamed first column, in
     ``order`` (the first column by default); times are written as
     ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC. A large run is numbered and written
-    by several tasks, so its folder may hold several files. Output is
-    overwritten.
+    by several tasks, so its folder may hold several files. An existing
+    table folder is an error unless ``overwrite``, which replaces it.
     """
     cols = [c for c in rows.columns if c != run]
     order_cols = list(order or cols[:1])
@@ -236,7 +246,7 @@ def write_run_table(rows: DataFrame, folder: str, table: str, run: str = "app_id
     indexed = numbered.select(run, F.col("_index").alias(INDEX_COLUMN), *cols)
     out = f"{folder}/{table}"
     (
-        indexed.write.mode("overwrite")
+        indexed.write.mode(_mode(overwrite))
         .partitionBy(run)
         .option("header", "true")
         .option("escape", '"')
@@ -248,7 +258,7 @@ def write_run_table(rows: DataFrame, folder: str, table: str, run: str = "app_id
 
 
 def write_numbered_run_table(spark: SparkSession, rows: list, schema: T.StructType, folder: str,
-                             table: str, run: str = "app_id") -> str:
+                             table: str, run: str = "app_id", overwrite: bool = False) -> str:
     """Write a few driver-side rows of one run (its own status tables) as an indexed CSV table.
 
     The rows are numbered in order here, so no shuffle or window is needed.
@@ -259,7 +269,7 @@ def write_numbered_run_table(spark: SparkSession, rows: list, schema: T.StructTy
     (
         spark.createDataFrame(numbered, full)
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode(_mode(overwrite))
         .partitionBy(run)
         .option("header", "true")
         .option("escape", '"')
