@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from lexispark.session import fresh_dir
 from lexispark.sources import files
 from lexispark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_MAX_PAGES = 10  # default page budget of a corpus crawl
 FULL_CRAWL_PAGES = 100_000
 
@@ -31,9 +35,15 @@ def _writes(spark, data_dir) -> DataFrame:
 
 
 def crawl_order(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_PAGES) -> DataFrame:
-    """Breadth-first visit order of linked pages from the link seeds, up to a page budget."""
+    """Breadth-first visit order of linked pages from the link seeds, up to a page budget.
+
+    Seeds and links that name no page are kept with the crawl's level tables
+    (see :func:`lexispark.operators.corpus.missing_names`) and their number is logged.
+    """
     state = fresh_dir(spark, "crawl")
-    return corpus.crawl(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state, max_pages=max_pages)
+    visits = corpus.crawl(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state, max_pages=max_pages)
+    log.info("crawl under %s: %d queued names match no page", state, corpus.missing_names(spark, state).count())
+    return visits
 
 
 def crawl_level_sizes(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_PAGES) -> DataFrame:
