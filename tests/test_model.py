@@ -108,3 +108,18 @@ def test_synonyms_agree_with_the_model_find_synonyms(spark, trained):
             close = [abs(sa - s) < 1e-5 for _, s in theirs]
             if sum(close) == 1:
                 assert a == b
+
+
+def test_train_from_text_files_uses_every_line(spark):
+    from lexispark.plans import model_jobs
+
+    folder = tempfile.mkdtemp(prefix="lexispark-text-")
+    # made-up corpus lines for the test, one sentence per line, a CR inside one line
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("Red apple, green pear.\nred\rplum\n\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("Naïve fig")
+    out = os.path.join(tempfile.mkdtemp(prefix="lexispark-w2v-"), "run")
+    words = model_jobs.train_from_text_files(spark, folder, out_dir=out, vector_size=8)
+    assert {r.word for r in words.collect()} == {"red", "apple", "green", "pear.", "plum", "na", "ve", "fig"}
+    assert os.path.isdir(os.path.join(out, "model")) and os.path.isdir(os.path.join(out, "run", "jobs"))
