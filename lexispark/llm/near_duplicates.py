@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.llm.batches import Words, broadcast_if_small, mix, text_slices
@@ -120,6 +120,26 @@ def shingle_rarity(docs: DataFrame, size: int, damping: float) -> Rarity:
     return Rarity((1 - damping * np.log(often) / np.log(n)).astype(np.float32))
 
 
+def least_shingles(text: Column, size: int = 5) -> Column:
+    """Two minimum hashes ``a, b`` of a text's shingles: near copies mostly agree in each."""
+
+    @F.arrow_udf("a long, b long")
+    def least(batch: pa.Array) -> pa.Array:
+        out = []
+        for part in text_slices(batch):
+            text, ids, _ = _shingle_ids(Words(part), size)
+            first = np.searchsorted(text, np.arange(len(part)))
+            keys = np.zeros((2, len(part)), dtype=np.int64)
+            has = np.unique(text)
+            for k in (0, 1):
+                if len(has):
+                    keys[k, has] = np.minimum.reduceat(mix(ids + np.uint64(k)), first[has]).view(np.int64)
+            out.append(pa.StructArray.from_arrays([pa.array(keys[0]), pa.array(keys[1])], ["a", "b"]))
+        return pa.chunked_array(out).combine_chunks()
+
+    return least(text.cast("string"))
+
+
 def _draw_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Gamma(2, 1) steps, logs of Gamma(2, 1) values and uniform shifts, looked up by hash."""
     random = np.random.default_rng(20)
@@ -315,3 +335,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
                .select("copy", F.coalesce("root", "id").alias("class_id"), F.coalesce("similar", F.lit(0)).alias("similar")))
     return signed.select("doc_id", "copy").join(classes, "copy").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"), "similar")
+
+
+def keep_one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that name their class, all columns kept.
+
+    ``classes`` is the result of :func:`near_duplicates` for ``docs``. Rows that repeat
+    a ``doc_id`` count as copies; rows without one stay.
+    """
+    classes = classes.filter("doc_id is not null")
+    copies = broadcast_if_small(classes.filter("doc_id != class_id").select("doc_id").distinct())
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = classes.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
