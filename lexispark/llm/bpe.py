@@ -56,7 +56,7 @@ def content_cuts(data: np.ndarray, bounds: np.ndarray, mean_bytes: int) -> np.nd
 class ChunkEncoder:
     """Encodes slices of a text column; keeps the ids of chunks it has met."""
 
-    def __init__(self, definition: str, mean_bytes: int = 1024, max_chunks: int = 20_000):
+    def __init__(self, definition: str, mean_bytes: int = 1024, max_chunks: int = 10_000):
         import tiktoken
 
         self.mean_bytes, self.max_chunks = mean_bytes, max_chunks
@@ -149,10 +149,11 @@ def token_ids(text: Column, definition: str, mean_bytes: int = 1024) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(definition, mean_bytes)
         for batch in batches:
-            out = [x for part in text_slices(batch) for x in encoder.encode(part)]
-            offsets = np.zeros(len(out) + 1, dtype=np.int32)
-            np.cumsum([len(x) // ID_BYTES for x in out], out=offsets[1:])
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(out), dtype="<i4"))
+            for part in text_slices(batch):
+                out = encoder.encode(part)
+                offsets = np.zeros(len(out) + 1, dtype=np.int32)
+                np.cumsum([len(x) // ID_BYTES for x in out], out=offsets[1:])
+                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(out), dtype="<i4"))
 
     return encode(text)
 
@@ -164,11 +165,9 @@ def text_of(ids: Column, definition: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(definition)
         for batch in batches:
-            texts = []
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200).to_pylist()
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100).to_pylist()
                 found = iter(tokenizer.decode_batch([x for x in part if x is not None], skip_special_tokens=False))
-                texts += [None if x is None else next(found) for x in part]
-            yield pa.array(texts, pa.string())
+                yield pa.array([None if x is None else next(found) for x in part], pa.string())
 
     return decode(ids)

@@ -164,15 +164,13 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array(model.languages, dtype=object)
         for batch in batches:
-            out = []
             for part in text_slices(batch):
                 sure = _softmax((mean_scores(part, model.scores) + model.bias) / model.temperature)
                 known, best = _has_letter(part), sure.max(axis=1)
-                out.append(pa.StructArray.from_arrays([
+                yield pa.StructArray.from_arrays([
                     pa.array(np.where(known, names[sure.argmax(axis=1)], UNKNOWN), pa.string()),
                     pa.array(np.where(known, best, 0.0)), pa.array(known & (best >= model.least))],
-                    ["lang_pred", "score", "accepted"]))
-            yield pa.chunked_array(out).combine_chunks()
+                    ["lang_pred", "score", "accepted"])
 
     return predict(text.cast("string"))
 

@@ -104,13 +104,11 @@ def log_ratio(text: Column, ratios: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            out = []
             for part in text_slices(batch):
                 buckets, text = ngrams(part)
                 n = np.bincount(text, minlength=len(part))
                 total = np.bincount(text, weights=ratios[buckets], minlength=len(part))
-                out.append(pa.array(total / np.maximum(n, 1), mask=n == 0))
-            yield pa.chunked_array(out, pa.float64()).combine_chunks() if out else pa.array([], pa.float64())
+                yield pa.array(total / np.maximum(n, 1), mask=n == 0)
 
     return score(text.cast("string"))
 

@@ -114,9 +114,10 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = Counter(vocabulary(pieces))
         for batch in batches:
-            found = [counter.count(t) for part in text_slices(batch) for t in part.to_pylist()]
-            yield pa.StructArray.from_arrays(
-                [pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.float64())],
-                ["n_tokens", "score"])
+            for part in text_slices(batch):
+                found = [counter.count(text) for text in part.to_pylist()]
+                yield pa.StructArray.from_arrays(
+                    [pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.float64())],
+                    ["n_tokens", "score"])
 
     return docs.select("doc_id", count(F.col("text").cast("string")).alias("found")).select("doc_id", "found.*")

@@ -136,8 +136,8 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes = WordCodes(lexicon)
         for batch in batches:
-            rows = []
             for part in text_slices(batch):
+                rows = []
                 data, bounds = text_bytes(part)
                 sums = [np.diff(np.concatenate([[0], np.cumsum(kind[data])])[bounds]) for kind in BYTE_KINDS]
                 capital, letter, mark, exclamation = sums
@@ -146,7 +146,7 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
                 for text, rate in zip(part.to_pylist(), rates):
                     share, hits, near, disguised = word_features(text, codes)
                     rows.append([share, hits, near, *rate, disguised])
-            yield pa.array(rows, pa.list_(pa.float64()))
+                yield pa.array(rows, pa.list_(pa.float64()))
 
     return measure(text.cast("string"))
 
