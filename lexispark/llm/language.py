@@ -131,6 +131,10 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, ep
             weights -= 0.05 * now * np.outer(mean, error)
             bias -= 0.001 * now * error
             embeddings[buckets] -= now * shares[:, None] * back
+    seen = np.zeros(BUCKETS, dtype=bool)
+    for i in used:
+        seen[examples[i][1]] = True
+    embeddings[~seen] = 0  # a subword that training never met says nothing
     scores = (embeddings @ weights).astype(np.float32)
     raw = np.array([examples[i][2] @ scores[examples[i][1]] + bias for i in held])
     truth = np.array([place[examples[i][0]] for i in held])
