@@ -208,6 +208,16 @@ def signatures(docs: DataFrame, size: int, rarity: Rarity, bands: int, rows: int
         sign, "doc_id long, copy string, weight double, bands array<long>")
 
 
+def large_buckets(members: DataFrame, small: int) -> DataFrame:
+    """``key, leader`` of buckets with more than ``small`` members, however many those are.
+
+    There are at most 1 / ``small`` as many as members, mostly few enough to broadcast,
+    so that no task has to gather the members of a large bucket.
+    """
+    return (members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("degree", "id", "weight")).alias("leader"))
+            .filter(F.col("n") > small).select("key", "leader"))
+
+
 def candidate_links(members: DataFrame, threshold: float, small: int) -> DataFrame:
     """Links ``a, b`` to verify between members ``key, id, weight, degree`` of buckets.
 
@@ -215,12 +225,11 @@ def candidate_links(members: DataFrame, threshold: float, small: int) -> DataFra
     of a larger one to its leader. Texts whose total weights differ too much for the
     threshold can't be similar and get no link.
     """
-    buckets = (members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("degree", "id", "weight")).alias("leader"))
-               .filter("n > 1"))
-    joined = members.join(buckets, "key")
-    stars = joined.filter(F.col("n") > small).select(
+    large = broadcast_if_small(large_buckets(members, small))
+    stars = members.join(large, "key").select(
         F.col("leader.id").alias("a"), F.col("id").alias("b"), F.col("leader.weight").alias("wa"), F.col("weight").alias("wb"))
-    few = (joined.filter(F.col("n") <= small).groupBy("key").agg(F.collect_list(F.struct("id", "weight")).alias("all"))
+    few = (members.join(large, "key", "left_anti").groupBy("key").agg(F.collect_list(F.struct("id", "weight")).alias("all"))
+           .filter(F.size("all") > 1)
            .select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.weight").alias("wa"), F.col("y.weight").alias("wb"))
            .filter("a < b"))
@@ -316,8 +325,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
 
     # members of large buckets that aren't linked to the leader meet again by pairs of keys
     roots = components(links)
-    large = (members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("degree", "id")).alias("leader"))
-             .filter(F.col("n") > small).select("key", F.col("leader.id").alias("leader")))
+    large = broadcast_if_small(large_buckets(members, small).select("key", F.col("leader.id").alias("leader")))
     placed = (members.join(large, "key").join(roots, "id", "left")
               .join(roots.select(F.col("id").alias("leader"), F.col("root").alias("leads")), "leader", "left")
               .filter(~F.coalesce(F.col("root"), F.col("id")).eqNullSafe(F.coalesce("leads", "leader"))))
