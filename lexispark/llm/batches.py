@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Texts of one Arrow batch are worked on in slices of about this many bytes.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 

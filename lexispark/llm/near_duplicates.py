@@ -269,10 +269,11 @@ def verify(links: DataFrame, docs: DataFrame, size: int, rarity: Rarity, thresho
 
     ids = broadcast_if_small(links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-             .join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+             .join(ids, "doc_id", "left_semi"))
     return (links.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
             .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, similarity double"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, similarity double")
+            .dropDuplicates(["a", "b"]))  # ids that repeat in the documents repeat their links
 
 
 def components(links: DataFrame) -> DataFrame:
