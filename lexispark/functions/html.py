@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements removed with their content before extraction.
-DROPPED_ELEMENTS = ("script", "style", "noscript", "template", "nav", "footer", "aside", "form", "head")
+DROPPED_ELEMENTS = ("script", "style", "noscript", "template", "nav", "footer", "aside", "head")
 # Tags that start or end a line of text.
 BLOCK_TAGS = (
     "p", "div", "br", "hr", "li", "ul", "ol", "section", "article", "header", "main",
@@ -32,8 +32,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _numbered_character(part: Column) -> Column:
+    """The text behind one ``&#``, its number replaced by the character it names.
+
+    What is no number of a character stays as written.
+    """
+    number = F.regexp_extract(part, "^([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", 1)
+    decimal = F.when(F.lower(F.substring(number, 1, 1)) == "x", F.conv(F.substring(number, 2, 6), 16, 10)).otherwise(number)
+    code = decimal.try_cast("bigint")
+    named = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(named, F.concat(character, F.substr(part, F.length(number) + 2))).otherwise(F.concat(F.lit("&#"), part))
+
+
 def decode_entities(text) -> Column:
-    out = _col(text)
+    """Replace numeric and common named entities by their characters."""
+    parts = F.split(_col(text), "&#")
+    numbered = F.concat(F.slice(parts, 1, 1), F.transform(F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))), _numbered_character))
+    out = F.when(_col(text).contains("&#"), F.array_join(numbered, "")).otherwise(_col(text))
     for entity, char in ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
     return out

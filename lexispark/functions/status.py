@@ -36,11 +36,14 @@ def seconds_between(start, end) -> Column:
 def parsed_array(body, schema: str) -> Column:
     """Parse a JSON array of objects; null when the body is not such an array.
 
-    A body counts only if it is a complete JSON array (cut-off bodies fail to
-    parse) and none of its elements is something other than an object.
+    A body counts only if it is a complete JSON array with nothing behind it
+    (cut-off bodies fail to parse) and none of its elements is something other
+    than an object. It is parsed as the field of an object, because text behind
+    a finished array would otherwise go unnoticed.
     """
-    parsed = F.from_json(_col(body), schema)
-    looks_like_array = F.ltrim(_col(body)).startswith("[")
+    wrapped = F.concat(F.lit('{"items":'), _col(body), F.lit("}"))
+    parsed = F.from_json(wrapped, f"items {schema}", {"allowSingleQuotes": "false"})["items"]
+    looks_like_array = F.trim(_col(body)).startswith("[")
     return F.when(
         looks_like_array
         & parsed.isNotNull()

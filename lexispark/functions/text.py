@@ -23,13 +23,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def clean_text(text) -> Column:
+def clean_text(text, ascii_only: bool = True) -> Column:
     """Replace each code point other than an ASCII letter, digit, newline or period by a space.
 
+    With ``ascii_only=False`` the letters, marks and digits of every script stay.
+
     Java regular expressions match supplementary characters as one code point,
     so the length in code points is unchanged.
     """
-    return F.regexp_replace(_col(text), f"[^{CLEAN_KEEP}]", " ")
+    keep = CLEAN_KEEP if ascii_only else r"\p{L}\p{M}\p{N}\n."
+    return F.regexp_replace(_col(text), f"[^{keep}]", " ")
 
 
 def tokens(text, keep_empty: bool = False) -> Column:
@@ -82,13 +85,3 @@ def slug(title) -> Column:
     kept = F.regexp_replace(ascii_text, "[^A-Za-z0-9_\\s-]", "")
     trimmed = F.regexp_replace(kept, "^\\s+|\\s+\\z", "")
     return F.regexp_replace(F.lower(trimmed), "[-\\s]+", "-")
-
-
-def slug_text(title: str) -> str:
-    """The same key computed in plain Python, for checks and small inputs."""
-    import re
-
-    value = unicodedata.normalize("NFKD", title).encode("ascii", "ignore").decode("ascii")
-    value = re.sub(r"[^A-Za-z0-9_\s-]", "", value, flags=re.ASCII)
-    value = re.sub(r"^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+\Z", "", value).lower()
-    return re.sub(r"[-\s]+", "-", value, flags=re.ASCII)

@@ -33,12 +33,6 @@ BM25_B = 0.75
 # ---------------------------------------------------------------- link graph
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _level_paths(spark: SparkSession, state_dir: str) -> list[str]:
     """Complete level tables under ``state_dir``, in level order, up to the first gap."""
     steps = numbered_steps(spark, state_dir, "level")
@@ -392,8 +386,9 @@ def slug_collisions(writes: DataFrame) -> DataFrame:
 class DocumentStore:
     """A slug-keyed document table in versioned Parquet folders.
 
-    Each merge writes ``version=<n>/documents`` (the current row per slug with
-    its write count) and ``version=<n>/applied`` (every write_seq merged so far).
+    Each merge writes a new version: the current row per slug with its write count,
+    and every write_seq merged so far. A merge that was stopped half way leaves an
+    incomplete attempt, which is ignored; the next merge writes its own.
     Writes already applied are ignored, so merging the same writes again
     changes nothing. Older versions are kept.
     """
@@ -402,31 +397,28 @@ class DocumentStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _version(self) -> int:
-        fs, root = _hadoop_fs(self.spark, self.path)
-        n = 0
-        while fs.exists(root.suffix(f"/version={n}/documents/_SUCCESS")):
-            n += 1
-        return n - 1
+    def _newest(self) -> tuple[int, str | None]:
+        """Number and documents folder of the newest complete version; -1 and None without any."""
+        versions = numbered_steps(self.spark, f"{self.path}/documents", "version")
+        newest = max(versions, default=-1)
+        return newest, versions.get(newest)
 
     def current(self) -> DataFrame | None:
-        v = self._version()
-        if v < 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/version={v}/documents")
+        documents = self._newest()[1]
+        return None if documents is None else self.spark.read.parquet(documents)
 
     def merge(self, writes: DataFrame) -> DataFrame:
         """Apply ``write_seq, title, text`` writes; the largest write_seq per slug wins."""
-        v = self._version()
+        v, documents = self._newest()
         incoming = writes.select("write_seq", "title", "text").dropDuplicates(["write_seq"])
         if v >= 0:
-            applied = self.spark.read.parquet(f"{self.path}/version={v}/applied")
+            applied = self.spark.read.parquet(f"{self.path}/applied/{documents.rsplit('/', 1)[1]}")
             incoming = incoming.join(applied, "write_seq", "left_anti")
         candidates = key_documents(incoming).select(
             "slug", "write_seq", "title", "text", F.lit(1).cast("bigint").alias("writes")
         )
         if v >= 0:
-            candidates = candidates.unionByName(self.current())
+            candidates = candidates.unionByName(self.spark.read.parquet(documents))
         merged = (
             candidates.groupBy("slug")
             .agg(
@@ -438,9 +430,9 @@ class DocumentStore:
         log_rows = incoming.select("write_seq")
         if v >= 0:
             log_rows = log_rows.unionByName(applied)
-        target = f"{self.path}/version={v + 1}"
-        log_rows.write.mode("error").parquet(f"{target}/applied")
-        merged.write.mode("error").parquet(f"{target}/documents")
+        target = new_attempt(f"{self.path}/documents/version={v + 1}")
+        log_rows.write.mode("error").parquet(f"{self.path}/applied/{target.rsplit('/', 1)[1]}")
+        merged.write.mode("error").parquet(target)  # completes the version
         return self.current()
 
 

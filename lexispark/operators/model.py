@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lexispark.functions.vectors import as_double
 
 DEFAULTS = dict(vector_size=100, min_count=1, window_size=5, step_size=0.025, max_iter=1,
-                num_partitions=1, seed=42)
+                num_partitions=8, seed=42)
 
 
 @dataclass
@@ -36,9 +36,9 @@ class TrainedModel:
 
 def train(tokens: DataFrame, words: str = "words", vector_size: int = 100, min_count: int = 1,
           max_iter: int = 1, num_partitions: int = 1, seed: int = 42, window_size: int = 5,
-          step_size: float = 0.025, max_sentence_length: int = 1000,
+          step_size: float = 0.025, max_sentence_length: int = 2**31 - 1,
           count_vocabulary: bool = True) -> TrainedModel:
-    """Fit skip-gram vectors; each row of ``words`` is one sentence.
+    """Fit skip-gram vectors; each row of ``words`` is one sentence, however long.
 
     Always seeded: the same input, parameters, seed and partitioning give the
     same vectors. An empty vocabulary raises ``ValueError``. With

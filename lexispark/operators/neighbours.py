@@ -257,7 +257,6 @@ def approximate_nearest(
     block: int = 4096,
     query_block: int = 4096,
     seed: int = 42,
-    exact_below: int = 65536,
     places: int = PLACES,
 ) -> DataFrame:
     """Approximate k nearest words by cosine with an inverted-file index.
@@ -273,9 +272,8 @@ def approximate_nearest(
     cosine k-means cannot place, form one extra list that every query probes.
 
     Returned similarities are exact cosines; only the candidate set is
-    approximate. Same columns and ordering as :func:`nearest`. Tables with
-    fewer than ``exact_below`` words fit in one exact word block, where an
-    index saves nothing, so they are searched exactly.
+    approximate. Same columns and ordering as :func:`nearest`. By default
+    ``3 * sqrt(lists)`` lists are probed, a share that falls as tables grow.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -286,11 +284,8 @@ def approximate_nearest(
     n_words = w.count()
     if n_words == 0:
         return _empty_result(spark, key, key_type)
-    if n_words < exact_below:
-        return nearest(queries, vectors, k=k, key=key, query_vector=query_vector, exclude=exclude,
-                       word=word, vector=vector, places=places)
     lists = lists or max(1, int(round(math.sqrt(n_words))))
-    probes = min(lists, probes or max(1, int(math.ceil(lists * 0.25))))
+    probes = min(lists, probes or max(1, int(math.ceil(3 * math.sqrt(lists)))))
     nonzero = F.exists("_vec", lambda x: x != 0)
     trainable = w.where(nonzero).select("_word", "_vec", array_to_vector("_vec").alias("features"))
     model = KMeans(k=lists, seed=seed, maxIter=20, distanceMeasure="cosine", featuresCol="features",

@@ -26,9 +26,12 @@ def to_lines(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
 
 
-def clean_text(lines: DataFrame, text: str = "text") -> DataFrame:
-    """Replace every code point but ASCII letters, digits, newline and period by a space."""
-    return lines.withColumn(text, tf.clean_text(text))
+def clean_text(lines: DataFrame, text: str = "text", ascii_only: bool = True) -> DataFrame:
+    """Replace every code point but letters, digits, newline and period by a space.
+
+    Only ASCII letters and digits count unless ``ascii_only`` is false.
+    """
+    return lines.withColumn(text, tf.clean_text(text, ascii_only))
 
 
 def tokenize(lines: DataFrame, text: str = "text", keep_empty: bool = False, out: str = "words") -> DataFrame:

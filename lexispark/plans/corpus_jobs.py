@@ -46,8 +46,8 @@ def crawl_order(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_
     return visits
 
 
-def crawl_level_sizes(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_PAGES) -> DataFrame:
-    """Pages visited and dangling names per level of a breadth-first crawl, to size a budget."""
+def crawl_level_sizes(spark: SparkSession, data_dir: str, max_pages: int | None = None) -> DataFrame:
+    """Pages visited and dangling names per level of a breadth-first crawl of all reachable pages, to size a budget."""
     state = fresh_dir(spark, "crawl")
     corpus.crawl(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state, max_pages=max_pages)
     return corpus.level_sizes(spark, state)
@@ -104,19 +104,18 @@ def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_news_corpus(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """News corpus: each phrase's newest hits, downloaded, extracted, assembled, stored by title slug.
+def search_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News corpus: every search hit, downloaded, extracted, assembled, stored by title slug.
 
-    For a phrase searched more than once, its newest retrieval counts. Hits are
-    stored in phrase and rank order, so a later hit replaces an earlier one
-    that has the same slug.
+    Hits are stored in the order of their retrieval, and within one retrieval by
+    phrase and rank, so a later hit replaces an earlier one that has the same slug.
     """
     seeds = _seeds(spark, data_dir).where(F.col("kind") == "search").select("seed_pos")
     hits = read_table(spark, data_dir, "search_hits").join(seeds, "seed_pos", "left_semi")
-    newest = hits.groupBy("seed_pos").agg(F.max("retrieved_at").alias("retrieved_at"))
-    chosen = hits.join(newest, ["seed_pos", "retrieved_at"]).where(F.col("rank") <= k)
-    docs = corpus.assemble_documents(chosen, read_table(spark, data_dir, "page_fetches"))
-    keyed = corpus.key_documents(docs).withColumn("_order", F.struct("seed_pos", "rank", "hit_id"))
+    docs = corpus.assemble_documents(hits, read_table(spark, data_dir, "page_fetches"))
+    retrieved = hits.select("hit_id", "retrieved_at")
+    keyed = (corpus.key_documents(docs).drop("retrieved_at").join(retrieved, "hit_id")
+             .withColumn("_order", F.struct("retrieved_at", "seed_pos", "rank", "hit_id")))
     stored = (
         keyed.groupBy("slug")
         .agg(F.max_by(F.struct("title", "text", "seed_pos", "rank", "url", "downloaded"), "_order").alias("d"),

@@ -20,6 +20,8 @@ from lexispark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+STORE_FILES = 64  # corpus files that the document store is written to
+
 
 def corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus line as one sentence of cleaned tokens: ``words``."""
@@ -32,11 +34,11 @@ def train_and_publish(spark: SparkSession, sentences: DataFrame, out_dir: str, o
     """Train, save the model folder, write the word table as Parquet, record the run.
 
     ``sentences`` is persisted for the two passes the trainer makes (vocabulary,
-    then training) and released afterwards. Training runs in as many partitions
-    as the session has cores unless ``num_partitions`` is given; the seed makes
-    a run repeatable for the same partitioning. Returns the written word table.
+    then training) and released afterwards. The trainer averages the vectors of
+    ``num_partitions`` parts of the text, eight by default on any cluster, so the
+    result doesn't depend on the number of cores. Returns the written word table.
     """
-    settings = {**mo.DEFAULTS, "num_partitions": spark.sparkContext.defaultParallelism, **params}
+    settings = {**mo.DEFAULTS, **params}
     kept = sentences.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with recorded_run(spark, f"{out_dir}/run", "train", settings):
@@ -79,13 +81,13 @@ def train_word_vectors_multi_pass(spark: SparkSession, data_dir: str) -> DataFra
 def train_from_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors trained on the deduplicated document store, one sentence per stored line.
 
-    The stored documents are first merged into one corpus file with their
-    boundaries kept; training reads that file.
+    The stored documents are first written as corpus files with their boundaries
+    kept; training reads those files.
     """
     writes = read_table(spark, data_dir, "doc_writes").select("write_seq", "title", "text")
     out = fresh_dir(spark, "w2v-store")
     stored = corpus.stored_documents(writes).select("slug", "text")
-    path = files.compact_corpus(stored, f"{out}/corpus", num_files=1)
+    path = files.compact_corpus(stored, f"{out}/corpus", num_files=STORE_FILES)
     merged = files.read_compacted(spark, path)
     lines = text_ops.to_lines(merged, "slug")
     return train_and_publish(spark, lines.select(tf.tokens("text").alias("words")), out)
@@ -103,7 +105,6 @@ def min_count_training_sweep(spark: SparkSession, data_dir: str, thresholds=text
     try:
         for t in thresholds:
             settings = {**mo.DEFAULTS, "min_count": int(t)}
-            settings["num_partitions"] = spark.sparkContext.defaultParallelism
             with recorded_run(spark, f"{out}/min_count={t}", "sweep", settings):
                 trained = mo.train(sentences, min_count=int(t), seed=42,
                                    num_partitions=settings["num_partitions"])

@@ -40,8 +40,8 @@ COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("cou
 
 def _stream(spark, schema, folder, glob):
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    if glob:  # matches files of the folder and tables that are folders of part files
+        folder = f"{folder.rstrip('/')}/{glob}"
     return reader.parquet(folder)
 
 

@@ -15,19 +15,21 @@ from lexispark.plans import corpus_jobs
 from lexispark.session import shared_dir
 from lexispark.sources import files
 
+from .oracle import slug_text
+
 
 def test_slug_examples(spark):
     titles = ["Café Noir!", "cafe -- noir", "Straße_5 (ﬁnal)", "東京", "x² -y-", "\tTabs\nand  Lines ", ""]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "i int, title string")
     got = [r.slug for r in df.orderBy("i").select(tf.slug("title").alias("slug")).collect()]
     assert got == ["cafe-noir", "cafe-noir", "strae_5-final", "", "x2-y-", "tabs-and-lines", ""]
-    assert got == [tf.slug_text(t) for t in titles]
+    assert got == [slug_text(t) for t in titles]
 
 
 def test_slugs_of_every_write_match_python(spark, mid_dir):
     got = {r.write_seq: r.slug for r in corpus_jobs.document_slugs(spark, mid_dir).collect()}
     rows = duckdb.sql(f"select write_seq, title from '{mid_dir}/doc_writes.parquet'").fetchall()
-    assert got == {seq: tf.slug_text(title) for seq, title in rows}
+    assert got == {seq: slug_text(title) for seq, title in rows}
 
 
 WRITES = [
@@ -55,7 +57,7 @@ def test_upsert_matches_python_on_table(spark, mid_dir):
     got = {r.slug: (r.write_seq, r.title, r.text, r.writes) for r in corpus_jobs.upsert_documents(spark, mid_dir).collect()}
     want, counts = {}, collections.Counter()
     for seq, title, text in duckdb.sql(f"select write_seq, title, text from '{mid_dir}/doc_writes.parquet'").fetchall():
-        s = tf.slug_text(title)
+        s = slug_text(title)
         counts[s] += 1
         if s not in want or seq > want[s][0]:
             want[s] = (seq, title, text)

@@ -113,11 +113,11 @@ def test_approximate_search_recall(spark):
     vecs = spark.createDataFrame(rows, "word string, vector array<double>")
     queries = vecs.select(F.col("word").alias("_q"), F.col("vector").alias("query_vector"), F.array("word").alias("_x"))
     exact = {(r["_q"], r.word) for r in nb.nearest(queries, vecs, k=10, key="_q", exclude="_x").collect()}
-    approx_df = nb.approximate_nearest(queries, vecs, k=10, key="_q", exclude="_x", exact_below=0)
+    approx_df = nb.approximate_nearest(queries, vecs, k=10, key="_q", exclude="_x")
     approx = {(r["_q"], r.word) for r in approx_df.collect()}
     assert len(exact & approx) / len(exact) >= 0.9
     # splitting lists and their queries into sub-blocks changes nothing
-    split = nb.approximate_nearest(queries, vecs, k=10, key="_q", exclude="_x", exact_below=0,
+    split = nb.approximate_nearest(queries, vecs, k=10, key="_q", exclude="_x",
                                    block=64, query_block=50)
     assert {(r["_q"], r.word) for r in split.collect()} == approx
     # similarities returned are exact cosines
