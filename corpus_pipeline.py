@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm import language, near_duplicates, packing, quality
+from lexispark.llm.batches import small_batches
 from lexispark.llm.jobs import tokenizer_definition
 from lexispark.session import fresh_dir
 from lexispark.sources.tables import read_table
@@ -27,12 +28,14 @@ def _unused_name(docs: DataFrame) -> str:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is recognised; texts without a letter go."""
+    small_batches(spark)
     model, found = language.fit(docs), _unused_name(docs)
     return docs.withColumn(found, language.language_of(F.col("text"), model)).filter(F.col(found)["accepted"]).drop(found)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the importance model accepts."""
+    small_batches(spark)
     model, found = quality.fit(docs, read_table(spark, data_dir, "labels")), _unused_name(docs)
     ratio = quality.log_ratio(F.col("text"), model.ratios)
     return docs.withColumn(found, ratio).filter(quality.accepts(F.col(found), model)).drop(found)
@@ -40,11 +43,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of copies and near copies."""
+    small_batches(spark)
     return near_duplicates.keep_one_of_each(docs, near_duplicates.near_duplicates(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the remaining documents in sequences of 4096 tokens."""
+    small_batches(spark)
     return packing.pack(docs, tokenizer_definition("word_bpe_49k.json"))
 
 

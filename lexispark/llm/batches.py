@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Texts of one Arrow batch are worked on in slices of about this many bytes.
@@ -18,6 +18,19 @@ SLICE_BYTES = 250_000
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000, max_bytes: int = 8_000_000) -> None:
+    """Let Spark hand texts to Python workers in small Arrow batches.
+
+    Texts are far longer than the values that Spark's defaults are made for, and every
+    batch is held by the executor and by its worker. Lower settings are kept.
+    """
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", max_bytes)):
+        key = f"spark.sql.execution.arrow.{name}"
+        now = int(str(spark.conf.get(key)).rstrip("b"))
+        if now <= 0 or now > most:
+            spark.conf.set(key, str(most))
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Split a text column into runs of about ``max_bytes`` and 50,000 texts at most; null becomes empty.
 
@@ -31,6 +44,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         to = min(at + 50_000, max(at + 1, int(np.searchsorted(ends, done + max_bytes, side="right"))))
         yield texts.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()  # a reused worker would keep it for ever
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexispark.llm import (
     bpe, language, licenses, lsh_search, near_duplicates, packing, quality, token_counts, topk_search, toxicity)
-from lexispark.llm.batches import id_remainder
+from lexispark.llm.batches import id_remainder, small_batches
 from lexispark.sources.tables import read_table
 
 #: Every twentieth vector is a query of the vector searches.
@@ -34,6 +34,11 @@ def tokenizer_definition(name: str, tokenizers: str | None = None) -> str:
         return file.read()
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def exact_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest quantised inner products of every twentieth embedding."""
     return topk_search.exact_top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
@@ -46,42 +51,42 @@ def approximate_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
-    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_definition("word_bpe_49k.json", tokenizers))
+    return packing.pack(read_documents(spark, data_dir), tokenizer_definition("word_bpe_49k.json", tokenizers))
 
 
 def count_unigram_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of every document under a unigram vocabulary of 32,000 pieces."""
     pieces = token_counts.read_vocabulary(tokenizer_file("piece_bpe_32k.model", tokenizers))
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), pieces)
+    return token_counts.count_tokens(read_documents(spark, data_dir), pieces)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of every document for good text, and a sample of half of the accepted ones."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = quality.fit(docs, read_table(spark, data_dir, "labels"))
     return quality.sample(quality.score(docs, model), 0.5)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
-    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(F.col("doc_id"), TOXICITY_FOLDS) == TOXICITY_HELD
+    docs, held_out = read_documents(spark, data_dir), id_remainder(F.col("doc_id"), TOXICITY_FOLDS) == TOXICITY_HELD
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels").filter(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of copies and near copies of every document."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read_documents(spark, data_dir))
 
 
 def scan_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document, exact and with typing errors."""
-    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return licenses.scan_licenses(read_documents(spark, data_dir))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(F.col("doc_id"), LANGUAGE_FOLDS) == LANGUAGE_HELD
+    docs, held_out = read_documents(spark, data_dir), id_remainder(F.col("doc_id"), LANGUAGE_FOLDS) == LANGUAGE_HELD
     found = language.identify(docs, language.fit(docs.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
@@ -89,7 +94,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of the token ids of every document and of the text they decode to."""
     definition = tokenizer_definition("byte_bpe_50k.json", tokenizers)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.token_ids(F.col("text"), definition).alias("ids"))
+    encoded = read_documents(spark, data_dir).select("doc_id", bpe.token_ids(F.col("text"), definition).alias("ids"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -57,7 +57,7 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
 class Counter:
     """Counts pieces of texts; ``max_words`` bounds the table of known words."""
 
-    def __init__(self, words: Vocabulary, max_words: int = 1_000_000):
+    def __init__(self, words: Vocabulary, max_words: int = 200_000):
         import ahocorasick
 
         self.vocabulary, self.max_words = words, max_words

@@ -70,7 +70,7 @@ def terms(word: str) -> list[str]:
 class WordCodes(dict):
     """The kind of every word as written, worked out once per word."""
 
-    def __init__(self, lexicon: frozenset[str], max_words: int = 1_000_000):
+    def __init__(self, lexicon: frozenset[str], max_words: int = 200_000):
         super().__init__()
         self.lexicon, self.max_words = lexicon, max_words
 
