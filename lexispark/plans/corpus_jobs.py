@@ -34,13 +34,17 @@ def _writes(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "doc_writes").select("write_seq", "title", "text")
 
 
-def crawl_order(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_PAGES) -> DataFrame:
+def crawl_order(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_PAGES,
+                state_dir: str | None = None) -> DataFrame:
     """Breadth-first visit order of linked pages from the link seeds, up to a page budget.
 
+    A crawl that was stopped goes on from its last complete level when it is called
+    with the same ``state_dir``; without one it starts in a new folder.
+
     Seeds and links that name no page are kept with the crawl's level tables
     (see :func:`lexispark.operators.corpus.missing_names`) and their number is logged.
     """
-    state = fresh_dir(spark, "crawl")
+    state = state_dir or fresh_dir(spark, "crawl")
     visits = corpus.crawl(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state, max_pages=max_pages)
     log.info("crawl under %s: %d queued names match no page", state, corpus.missing_names(spark, state).count())
     return visits
@@ -53,9 +57,12 @@ def crawl_level_sizes(spark: SparkSession, data_dir: str, max_pages: int | None
     return corpus.level_sizes(spark, state)
 
 
-def link_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page reachable from the link seeds with its shortest link distance."""
-    state = fresh_dir(spark, "reach")
+def link_reachability(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every page reachable from the link seeds with its shortest link distance.
+
+    With a ``state_dir`` a stopped run can be continued, as in :func:`crawl_order`.
+    """
+    state = state_dir or fresh_dir(spark, "reach")
     return corpus.reachability(spark, _pages(spark, data_dir), _seeds(spark, data_dir), state)
 
 

@@ -137,10 +137,12 @@ def train_then_synonyms(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """Train with the default settings, save the model, reload it, answer every query word, write the result file."""
     out = fresh_dir(spark, "w2v-synonyms")
     train_and_publish(spark, corpus_sentences(spark, data_dir), out)
-    loaded = mo.load_model(f"{out}/model")
-    words = mo.word_vectors(loaded)
+    # the reloaded model keeps its vectors on the driver; the search reads them as a table
+    mo.word_vectors(mo.load_model(f"{out}/model")).write.parquet(f"{out}/reloaded")
+    words = spark.read.parquet(f"{out}/reloaded")
     queries = read_table(spark, data_dir, "query_words").select("query_id", "word")
-    answers = sim.synonyms(words, queries, k=k, places=12)
+    sim.synonyms(words, queries, k=k, places=12).write.parquet(f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")  # searched once, used twice
     result_path = f"{out}/synonyms"
     files.write_synonym_results(
         answers.withColumn("index", F.col("rank") - 1), result_path

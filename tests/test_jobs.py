@@ -92,3 +92,19 @@ def test_approximate_searches_find_nine_of_ten(spark, mid_dir, approximate, exac
     columns = [c for c in want.columns if c in got.columns and c not in ("rank", "similarity")]
     shared = want.select(columns).intersect(got.select(columns)).count()
     assert shared >= 0.9 * want.select(columns).distinct().count()
+
+
+def test_jobs_continue_from_their_state(spark, small_dir):
+    state = fresh_dir(spark, "resumed-crawl")
+    first = corpus_jobs.crawl_order(spark, small_dir, state_dir=state).collect()
+    assert sorted(corpus_jobs.crawl_order(spark, small_dir, state_dir=state).collect()) == sorted(first)
+
+    folder, state = tempfile.mkdtemp(prefix="lexispark-growing-"), fresh_dir(spark, "resumed-stream")
+    writes = spark.read.parquet(f"{small_dir}/doc_writes.parquet")
+    middle = writes.approxQuantile("write_seq", [0.5], 0.0)[0]
+    writes.filter(F.col("write_seq") <= middle).coalesce(1).write.parquet(f"{folder}/doc_writes.parquet")
+    stream_jobs.document_upsert_stream(spark, folder, state_dir=state)
+    writes.filter(F.col("write_seq") > middle).coalesce(1).write.mode("append").parquet(f"{folder}/doc_writes.parquet")
+    resumed = stream_jobs.document_upsert_stream(spark, folder, state_dir=state)
+    whole = stream_jobs.document_upsert_stream(spark, small_dir).select(resumed.columns)
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, whole.collect()))
