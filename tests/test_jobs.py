@@ -1,6 +1,5 @@
 """Jobs whose results SQL can't state, against plain-Python versions and brute force."""
 
-import unicodedata
 import tempfile
 
 import pytest
