@@ -1,9 +1,9 @@
 """Corpus construction over tables of pages that have already been fetched.
 
 * :func:`crawl` walks a link graph breadth-first from ordered seeds, one level
-  per Spark job, without a queue: each page carries its *path* (seed position
-  followed by link positions), and breadth-first queue order is ``(depth,
-  path)``. A page is kept at the first level it appears, with its smallest path.
+  per Spark job, without a queue: each name carries its *place* in its level, and
+  breadth-first queue order is the place of the page that links to it, then the
+  position of the link. A name belongs to the first level it appears in.
 * :func:`reachability` is the same walk without order or budget.
 * :func:`search_pages` ranks pages for phrases by BM25.
 * :func:`extract_articles`, :func:`assemble_documents` turn downloads into text.
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 BM25_K1 = 1.2
 BM25_B = 0.75
+BROADCAST_TERMS = 1_000_000  # phrase terms up to this number are sent to every task
 
 
 # ---------------------------------------------------------------- link graph
@@ -85,30 +86,25 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
             break
         if depth == 0:
             named = link_seeds(seeds).select(
-                "name", F.array(F.col("seed_pos").cast("bigint")).alias("path"),
-                F.lit(None).cast("string").alias("parent_key"),
-            )
+                "name", F.struct(F.col("seed_pos").cast("bigint").alias("place"), F.lit(0).alias("pos"),
+                                 F.lit(None).cast("string").alias("parent_key")).alias("first"))
         else:
-            previous = _level(spark, state_dir, depth - 1)
-            ever = _levels(spark, state_dir, range(depth)).select(F.col("page_key").alias("name"))
-            linked = previous.join(graph, "page_key").select(
-                "page_key", "path", F.posexplode("links").alias("pos", "name")
+            links = _level(spark, state_dir, depth - 1).join(graph, "page_key").select(
+                "place", "page_key", F.posexplode("links").alias("pos", "name"))
+            # links are reduced to one row per name before they meet the names of earlier levels
+            named = (
+                links.groupBy("name")
+                .agg(F.min(F.struct("place", "pos", F.col("page_key").alias("parent_key"))).alias("first"))
+                .join(_queued(spark, state_dir, range(depth)).select("name"), "name", "left_anti")
             )
-            fresh = linked.join(ever, "name", "left_anti")
-            named = fresh.groupBy("name").agg(
-                F.min_by(
-                    F.struct("path", "page_key"),
-                    F.concat("path", F.array(F.col("pos").cast("bigint"))),
-                ).alias("first"),
-                F.min(F.concat("path", F.array(F.col("pos").cast("bigint")))).alias("path"),
-            ).select("name", "path", F.col("first.page_key").alias("parent_key"))
-        # one table per level holds the queued names, found or not
+        # one table per level holds the queued names, found or not; ids that increase over
+        # the sorted partitions are the places, so nothing has to be numbered
         queued = named.join(keys.select(F.col("page_key").alias("name"), F.lit(True).alias("found")),
                             "name", "left")
-        queued.select(
-            "name", "path", "parent_key", F.lit(depth).alias("depth"),
-            F.coalesce(F.col("found"), F.lit(False)).alias("found"),
-        ).write.mode("error").parquet(new_attempt(f"{state_dir}/level={depth}"))
+        (queued.repartitionByRange("first.place", "first.pos").sortWithinPartitions("first.place", "first.pos")
+         .select("name", F.monotonically_increasing_id().alias("place"), "first.parent_key",
+                 F.lit(depth).alias("depth"), F.coalesce(F.col("found"), F.lit(False)).alias("found"))
+         .write.mode("error").parquet(new_attempt(f"{state_dir}/level={depth}")))
         n = _level(spark, state_dir, depth).count()
         log.info("crawl level %d: %d pages", depth, n)
         if n == 0:
@@ -116,7 +112,7 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
         visited += n
         depth += 1
     all_levels = _levels(spark, state_dir, range(_complete_levels(spark, state_dir)))
-    ordered = with_position(all_levels, [F.col("depth"), F.col("path")], "crawl_order")
+    ordered = with_position(all_levels, ["depth", "place"], "crawl_order")
     if max_pages is not None:
         ordered = ordered.where(F.col("crawl_order") <= max_pages)
     return ordered.select(
@@ -130,9 +126,9 @@ def _queued(spark: SparkSession, state_dir: str, depths) -> DataFrame:
 
 
 def _levels(spark: SparkSession, state_dir: str, depths) -> DataFrame:
-    """Visited pages of the given levels: ``page_key, path, parent_key, depth``."""
+    """Visited pages of the given levels: ``page_key, place, parent_key, depth``."""
     return _queued(spark, state_dir, depths).where("found").select(
-        F.col("name").alias("page_key"), "path", "parent_key", "depth"
+        F.col("name").alias("page_key"), "place", "parent_key", "depth"
     )
 
 
@@ -209,7 +205,7 @@ def search_pages(pages: DataFrame, phrases: DataFrame, k: int = 10, k1: float =
     ``pages``: ``page_key, text``; ``phrases``: ``seed_pos, seed``. Returns
     ``seed_pos, rank int, page_key, score``; ties go to the smaller page_key.
 
-    Term weights are computed once per (term, page). Phrases and pages are then
+    Only tokens that a phrase asks for are counted. Phrases and pages are
     hashed into blocks; each posting is sent only to the phrase blocks that use
     its term, and each (phrase block, page block) pair is scored in one pandas
     call that keeps a local top ``k``. No (phrase, page) pair ever becomes a
@@ -223,17 +219,21 @@ def search_pages(pages: DataFrame, phrases: DataFrame, k: int = 10, k1: float =
         phrases.select("seed_pos", F.explode(F.array_distinct(tf.tokens("seed"))).alias("token"))
         .distinct()
     )
-    n_phrases = terms.select("seed_pos").distinct().count()
-    if n_phrases == 0 or n_pages == 0:
+    sizes = terms.agg(F.count_distinct("seed_pos").alias("phrases"), F.count(F.lit(1)).alias("terms")).first()
+    if sizes["phrases"] == 0 or n_pages == 0:
         return phrases.sparkSession.createDataFrame([], "seed_pos bigint, rank int, page_key string, score double")
-    phrase_blocks = max(1, math.ceil(n_phrases / phrase_block))
+    phrase_blocks = max(1, math.ceil(sizes["phrases"] / phrase_block))
     page_blocks = max(1, math.ceil(n_pages / page_block))
 
-    lengths = docs.select("page_key", F.size("words").alias("dl"))
+    def of_terms(table: DataFrame) -> DataFrame:
+        """A table with at most one row per phrase and term, broadcast if those are few."""
+        return F.broadcast(table) if sizes["terms"] <= BROADCAST_TERMS else table
+
     postings = (
-        docs.select("page_key", F.explode("words").alias("token"))
+        docs.select("page_key", F.size("words").alias("dl"), F.explode("words").alias("token"))
+        .join(of_terms(terms.select("token").distinct()), "token", "left_semi")
         .groupBy("token", "page_key")
-        .agg(F.count(F.lit(1)).alias("tf"))
+        .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
     )
     doc_freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (F.lit(n_pages) - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -244,9 +244,8 @@ def search_pages(pages: DataFrame, phrases: DataFrame, k: int = 10, k1: float =
     # (phrase block, term) pairs: the blocks each posting has to reach
     wanted = blocked_terms.select(F.col("_qb").alias("_wqb"), "token").distinct()
     weighted = (
-        postings.join(wanted, "token")
-        .join(doc_freq, "token")
-        .join(lengths, "page_key")
+        postings.join(of_terms(doc_freq), "token")
+        .join(of_terms(wanted), "token")
         .select("_wqb", F.pmod(F.xxhash64("page_key"), F.lit(page_blocks)).alias("_wpb"),
                 "token", "page_key", weight.alias("w"))
     )
@@ -289,7 +288,9 @@ def _bm25_block(k: int):
             return pd.DataFrame({"seed_pos": pd.Series([], dtype="int64"),
                                  "page_key": pd.Series([], dtype=object),
                                  "score": pd.Series([], dtype="float64")})
-        pairs = terms[["seed_pos", "token"]].merge(weights[["token", "page_key", "w"]], on="token")
+        # terms are added up in one order, so equal pages get equal scores in every block
+        terms = terms[["seed_pos", "token"]].sort_values(["seed_pos", "token"])
+        pairs = terms.merge(weights[["token", "page_key", "w"]], on="token")
         summed = pairs.groupby(["seed_pos", "page_key"], sort=False)["w"].sum().reset_index(name="score")
         summed = summed[summed["score"] > 0]
         summed = summed.sort_values(["seed_pos", "score", "page_key"], ascending=[True, False, True])

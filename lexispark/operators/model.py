@@ -12,17 +12,15 @@ and broadcasts them, so vocabulary x vector size must stay below 2**31; use
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.functions.vectors import as_double
-
 DEFAULTS = dict(vector_size=100, min_count=1, window_size=5, step_size=0.025, max_iter=1,
                 num_partitions=8, seed=42)
 
@@ -84,34 +82,57 @@ def word_vectors(model: Word2VecModel) -> DataFrame:
 
 
 def embed_texts(tokens: DataFrame, vectors: DataFrame, key: str, words: str = "words",
-                dimension: int | None = None) -> DataFrame:
+                dimension: int | None = None, block_tokens: int = 250_000) -> DataFrame:
     """Mean word vector of each row, as the model's line transform defines it.
 
     Sum, in double, the vectors of every token occurrence that is in the table,
     and divide by the number of *all* tokens, unknown ones included. A row with
     no tokens, or none known, gets a zero vector of ``dimension`` values
     (taken from the table when not given). Returns ``key, embedding array<double>``.
+
+    Rows are hashed into blocks of about ``block_tokens`` tokens. A block gets the
+    vector of each of its distinct words once, however often the word occurs.
     """
     if dimension is None:
         dimension = vectors.select(F.max(F.size("vector"))).first()[0] or 0
-    zeros = F.array_repeat(F.lit(0.0), dimension)
+    total = tokens.agg(F.sum(F.size(words))).first()[0] or 0
+    blocks = max(1, tokens.sparkSession.sparkContext.defaultParallelism, math.ceil(total / block_tokens))
+    rows = tokens.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_block"), F.col(key).alias("_key"),
+                         F.col(words).alias("_words"))
     known = vectors.where(F.col("vector").isNotNull()).select(
-        F.col("word").alias("_w"), array_to_vector(as_double("vector")).alias("_v")
-    )
-    # repeated tokens of a row become one weighted vector; only known tokens are summed
-    counts = (
-        tokens.select(key, F.explode(words).alias("_w"))
-        .groupBy(key, "_w")
-        .agg(F.count(F.lit(1)).cast("double").alias("_times"))
-    )
-    hits = counts.join(known, "_w")
-    known_sums = hits.groupBy(key).agg(
-        vector_to_array(Summarizer.sum(F.col("_v"), F.col("_times"))).alias("_sum")
-    )
-    sums = tokens.select(key, F.size(words).alias("_n")).join(known_sums, key, "left")
-    return sums.select(
-        key,
-        F.when((F.col("_n") == 0) | F.col("_sum").isNull(), zeros)
-        .otherwise(F.transform("_sum", lambda x: x / F.col("_n")))
-        .alias("embedding"),
+        F.col("word").alias("_word"), F.col("vector").cast("array<double>").alias("_vector"))
+    used = rows.select(F.col("_block").alias("_in"), F.explode("_words").alias("_word")).distinct().join(known, "_word")
+    key_type = tokens.schema[key].dataType.simpleString()
+    return (
+        rows.groupBy("_block").cogroup(used.groupBy("_in"))
+        .applyInArrow(_mean_vectors(dimension), f"_key {key_type}, embedding array<double>")
+        .withColumnRenamed("_key", key)
     )
+
+
+def _mean_vectors(dimension: int, step: int = 20_000):
+    """Mean vectors of one block's rows; ``step`` tokens are looked up at a time."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def mean(rows: pa.Table, used: pa.Table) -> pa.Table:
+        sums, counts = np.zeros((len(rows), dimension)), np.zeros(len(rows), dtype=np.int64)
+        if len(rows):
+            lists = rows["_words"].combine_chunks()
+            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        if len(used) and counts.sum():
+            vectors = used["_vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
+            found = pc.index_in(lists.flatten(), value_set=used["_word"].combine_chunks())
+            at = pc.fill_null(found, -1).to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(rows)), counts)[at >= 0]
+            at = at[at >= 0]
+            for a in range(0, len(at), step):
+                part = row[a : a + step]
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                sums[part[starts]] += np.add.reduceat(vectors[at[a : a + step]], starts)
+        means = sums / np.maximum(counts, 1)[:, None]
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * dimension
+        return pa.table({"_key": rows["_key"], "embedding": pa.ListArray.from_arrays(offsets, means.reshape(-1))})
+
+    return mean
