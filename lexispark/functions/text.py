@@ -26,16 +26,16 @@ def _col(c) -> Column:
 def clean_text(text, ascii_only: bool = True) -> Column:
     """Replace each code point other than an ASCII letter, digit, newline or period by a space.
 
-    With ``ascii_only=False`` the letters, marks and digits of every script stay.
+    With ``ascii_only=False`` the letters, marks and decimal digits of every script stay.
 
     Java regular expressions match supplementary characters as one code point,
     so the length in code points is unchanged.
     """
-    keep = CLEAN_KEEP if ascii_only else r"\p{L}\p{M}\p{N}\n."
+    keep = CLEAN_KEEP if ascii_only else r"\p{L}\p{M}\p{Nd}\n."
     return F.regexp_replace(_col(text), f"[^{keep}]", " ")
 
 
-def tokens(text, keep_empty: bool = False) -> Column:
+def tokens(text, keep_empty: bool = False, ascii_only: bool = True) -> Column:
     """Lower-case word tokens of ``text`` as training sees them.
 
     By default the text is cleaned, lowercased, split at whitespace and empty
@@ -44,7 +44,7 @@ def tokens(text, keep_empty: bool = False) -> Column:
     not trailing ones, as Spark ML's ``Tokenizer`` does: an empty text gives
     ``[""]`` and a text of separators only gives ``[]``.
     """
-    cleaned = F.lower(clean_text(F.coalesce(_col(text), F.lit(""))))
+    cleaned = F.lower(clean_text(F.coalesce(_col(text), F.lit("")), ascii_only))
     if not keep_empty:
         return F.array_remove(F.split(cleaned, TOKEN_SEPARATORS + "+"), "")
     stripped = F.regexp_replace(cleaned, TOKEN_SEPARATORS + "+\\z", "")

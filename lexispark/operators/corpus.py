@@ -26,6 +26,8 @@ from lexispark.sources.attempts import new_attempt, numbered_steps
 
 log = logging.getLogger(__name__)
 
+LEVEL = "name string, place bigint, parent_key string, depth int, found boolean"
+
 BM25_K1 = 1.2
 BM25_B = 0.75
 BROADCAST_TERMS = 1_000_000  # phrase terms up to this number are sent to every task
@@ -120,9 +122,45 @@ def crawl(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: st
     )
 
 
+def crawl_in_sessions(spark: SparkSession, pages: DataFrame, seeds: DataFrame, state_dir: str,
+                      first_budget: int = 10, growth: int = 10, max_sessions: int | None = None) -> DataFrame:
+    """Crawl in sessions with growing page budgets, each going on where the last one stopped.
+
+    The state is the crawl's level tables, which hold the queue and the visited pages,
+    and one documents table per finished session. A session visits ``growth`` times as
+    many pages as the one before and adds them under ``state_dir/documents`` without
+    touching earlier ones; one that was stopped half way is simply run again. The crawl
+    ends with the first session that doesn't use up its budget, or after
+    ``max_sessions`` in this call.
+
+    ``pages`` has ``page_key, links, content``. Returns all stored documents:
+    ``crawl_order bigint, session int, page_key, depth int, budget bigint, text``.
+    """
+    documents = "crawl_order bigint, session int, page_key string, depth int, budget bigint, text string"
+    started = 0
+    while max_sessions is None or started < max_sessions:
+        saved = numbered_steps(spark, f"{state_dir}/documents", "number")
+        session, before = len(saved) + 1, 0
+        if saved:
+            stored = spark.read.schema(documents).parquet(*saved.values())
+            before = stored.count()
+            if before < sum(first_budget * growth**i for i in range(len(saved))):
+                break  # the last session found the end of the queue
+        budget = first_budget * growth ** (session - 1)
+        visits = crawl(spark, pages, seeds, f"{state_dir}/crawl", max_pages=before + budget)
+        (visits.where(F.col("crawl_order") > before)
+         .join(pages.select("page_key", F.col("content").alias("text")), "page_key")
+         .select("crawl_order", F.lit(session).alias("session"), "page_key", "depth",
+                 F.lit(budget).cast("bigint").alias("budget"), "text")
+         .write.parquet(new_attempt(f"{state_dir}/documents/number={session}")))
+        started += 1
+    saved = numbered_steps(spark, f"{state_dir}/documents", "number")
+    return spark.read.schema(documents).parquet(*saved.values())
+
+
 def _queued(spark: SparkSession, state_dir: str, depths) -> DataFrame:
     paths = _level_paths(spark, state_dir)
-    return spark.read.parquet(*[paths[d] for d in depths])
+    return spark.read.schema(LEVEL).parquet(*[paths[d] for d in depths])
 
 
 def _levels(spark: SparkSession, state_dir: str, depths) -> DataFrame:

@@ -343,3 +343,40 @@ def compare_stacked(run_configs: DataFrame, attempts: DataFrame, by=("cluster",
             F.avg("corpus_mb").alias("mean_corpus_mb"),
         )
     )
+
+
+def time_breakdown(snapshots: DataFrame) -> DataFrame:
+    """Where each run's time went: before its first job, running jobs, or idle.
+
+    A run's jobs are those of its newest jobs snapshot, polled at T; its first attempt
+    comes from the newest listing. The time runs from the attempt's start to T, or to
+    its end if that came earlier. Jobs that ran at once count once; one without a
+    completion time still ran at T. Runs that started after T are left out. Returns
+    ``app_id, total_seconds, startup_seconds, busy_seconds, idle_seconds``.
+    """
+    jobs = latest_of_kind(snapshots, "jobs").select("app_id", "items", F.unix_micros("polled_at").alias("polled"))
+    listed = latest_listing(snapshots, jobs).where(F.size("attempts") > 0)
+    first = F.get("attempts", F.lit(0))
+    ended = F.when(first["completed"], F.unix_micros(status_time(first["endTime"])))
+    attempts = listed.select("app_id", F.unix_micros(status_time(first["startTime"])).alias("start"), ended.alias("ended"))
+    windows = (jobs.join(attempts, "app_id").where(F.col("start") <= F.col("polled"))
+               .withColumn("end", F.greatest("start", F.least("polled", "ended"))))
+
+    def within(moment):
+        return F.least(F.greatest(moment, F.col("start")), F.col("end"))
+
+    spans = F.array_sort(F.transform(
+        F.filter("items", lambda j: status_time(j["submissionTime"]).isNotNull()),
+        lambda j: F.struct(
+            within(F.unix_micros(status_time(j["submissionTime"]))).alias("a"),
+            within(F.coalesce(F.unix_micros(status_time(j["completionTime"])), F.col("polled"))).alias("b"))))
+    none = F.struct(F.lit(0).cast("bigint").alias("busy"), F.lit(0).cast("bigint").alias("reached"))
+    busy = F.aggregate("spans", none, lambda done, x: F.struct(
+        (done["busy"] + F.greatest(x["b"] - F.greatest(x["a"], done["reached"]), F.lit(0))).alias("busy"),
+        F.greatest(done["reached"], x["b"]).alias("reached")))["busy"]
+    total, startup = F.col("end") - F.col("start"), F.coalesce(F.get("spans", F.lit(0))["a"], F.col("end")) - F.col("start")
+    parts = windows.withColumn("spans", spans).select(
+        "app_id", total.alias("total"), startup.alias("startup"), busy.alias("busy"))
+    micros = {"total": F.col("total"), "startup": F.col("startup"), "busy": F.col("busy"),
+              "idle": F.col("total") - F.col("startup") - F.col("busy")}
+    return parts.select("app_id", *[(x / F.lit(1_000_000.0)).alias(f"{name}_seconds") for name, x in micros.items()])

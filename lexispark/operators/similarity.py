@@ -96,7 +96,8 @@ def offset_vectors(attached: DataFrame, signs=RELATION_SIGNS, name: str = "offse
     return attached.withColumn(name, combine(signs, "vec1", "vec2", "vec3"))
 
 
-def _triple_answers(vectors: DataFrame, triples: DataFrame, k: int, signs, exclude_inputs: bool) -> DataFrame:
+def _triple_answers(vectors: DataFrame, triples: DataFrame, k: int, signs, exclude_inputs: bool,
+                    places: int = 6) -> DataFrame:
     vecs = _vectors(vectors)
     words = ["word1", "word2", "word3"]
     distinct = (
@@ -112,20 +113,20 @@ def _triple_answers(vectors: DataFrame, triples: DataFrame, k: int, signs, exclu
         F.array(*words).alias("_exclude"),
     )
     answers = nearest(
-        queries, vecs, k=k, key="_tid", exclude="_exclude" if exclude_inputs else None
+        queries, vecs, k=k, key="_tid", exclude="_exclude" if exclude_inputs else None, places=places
     )
     keyed = queries.select("_tid", *words)
     return answers.join(keyed, "_tid")
 
 
 def relations(vectors: DataFrame, triples: DataFrame, k: int = 10, exclude_inputs: bool = False,
-              signs=RELATION_SIGNS) -> DataFrame:
+              signs=RELATION_SIGNS, places: int = 6) -> DataFrame:
     """k words nearest to word1 - word2 + word3 for each triple.
 
     Inputs stay in unless ``exclude_inputs``. Returns
     ``query_id, word1, word2, word3, rank, word, similarity``.
     """
-    answers = _triple_answers(vectors, triples, k, signs, exclude_inputs)
+    answers = _triple_answers(vectors, triples, k, signs, exclude_inputs, places)
     asked = triples.select("query_id", "word1", "word2", "word3")
     return asked.join(answers, ["word1", "word2", "word3"], "inner").select(
         "query_id", "word1", "word2", "word3", "rank", "word", "similarity"

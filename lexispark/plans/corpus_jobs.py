@@ -34,6 +34,13 @@ def _writes(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "doc_writes").select("write_seq", "title", "text")
 
 
+def _written(spark, rows: DataFrame) -> DataFrame:
+    """The rows from a table in the shared folder, for plans that read them more than once."""
+    path = fresh_dir(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def crawl_order(spark: SparkSession, data_dir: str, max_pages: int = FULL_CRAWL_PAGES,
                 state_dir: str | None = None) -> DataFrame:
     """Breadth-first visit order of linked pages from the link seeds, up to a page budget.
@@ -176,5 +183,29 @@ def document_topic_words(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     vectors = read_table(spark, data_dir, "model_vectors").select("word", "vector")
     stored = corpus.stored_documents(_writes(spark, data_dir))
     tokens = stored.select("slug", tf.tokens("text").alias("words"))
-    embedded = mo.embed_texts(tokens, vectors, key="slug", dimension=100)
+    embedded = _written(spark, mo.embed_texts(tokens, vectors, key="slug", dimension=100))
     return nearest(embedded, vectors, k=k, key="slug", query_vector="embedding")
+
+
+def search_documents_by_meaning(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten stored documents closest in meaning to each search phrase, shared words or not.
+
+    Phrases and documents are compared by the cosine of their mean word vectors.
+    Phrases without any known word give no rows.
+    """
+    vectors = read_table(spark, data_dir, "model_vectors").select("word", "vector")
+    documents = _written(spark, document_vectors(spark, data_dir))
+    phrases = _seeds(spark, data_dir).where(F.col("kind") == "search").select("seed_pos", tf.tokens("seed").alias("words"))
+    known = phrases.select("seed_pos", F.explode("words").alias("word")).join(
+        vectors.where(F.col("vector").isNotNull()), "word", "left_semi")
+    asked = mo.embed_texts(phrases.join(known, "seed_pos", "left_semi"), vectors, key="seed_pos", dimension=100)
+    found = nearest(_written(spark, asked), documents, k=k, key="seed_pos", query_vector="embedding",
+                    word="slug", vector="embedding")
+    return found.select("seed_pos", "rank", F.col("word").alias("slug"), "similarity")
+
+
+def crawl_in_sessions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """A full crawl in sessions of 10, 100, 1000, ... pages, each resuming from the saved state."""
+    visits = corpus.crawl_in_sessions(spark, _pages(spark, data_dir), _seeds(spark, data_dir),
+                                      state_dir or fresh_dir(spark, "crawl-sessions"))
+    return visits.select("crawl_order", "session", "page_key", "depth")

@@ -13,7 +13,7 @@ from lexispark.operators import corpus
 from lexispark.operators import model as mo
 from lexispark.operators import similarity as sim
 from lexispark.operators import text as text_ops
-from lexispark.operators.recording import recorded_run
+from lexispark.operators.recording import recorded_run, recorded_tables
 from lexispark.session import fresh_dir, spread
 from lexispark.sources import files
 from lexispark.sources.tables import read_table
@@ -148,3 +148,60 @@ def train_then_synonyms(spark: SparkSession, data_dir: str, k: int = 10) -> Data
         answers.withColumn("index", F.col("rank") - 1), result_path
     )
     return answers
+
+
+def train_multilingual_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors that keep the letters, marks and digits of every script, not only ASCII."""
+    lines = spread(read_table(spark, data_dir, "corpus_lines").select("text"))
+    sentences = lines.select(tf.tokens("text", ascii_only=False).alias("words"))
+    return train_and_publish(spark, sentences, fresh_dir(spark, "w2v-multilingual"))
+
+
+def train_on_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors of a news crawl: all search hits with their articles, one per title slug.
+
+    The latest hit of a slug stays (ties: the larger ``hit_id``). Title and snippet are
+    kept when the download failed. Each line of a stored document is a sentence.
+    """
+    hits = read_table(spark, data_dir, "search_hits")
+    docs = corpus.assemble_documents(hits, read_table(spark, data_dir, "page_fetches"))
+    keyed = corpus.key_documents(docs).join(hits.select("hit_id", "retrieved_at"), "hit_id")
+    out = fresh_dir(spark, "w2v-news")
+    (keyed.groupBy("slug").agg(F.max_by(F.struct("hit_id", "title", "text"), F.struct("retrieved_at", "hit_id")).alias("d"))
+     .select("slug", "d.*").write.parquet(f"{out}/documents"))
+    lines = text_ops.to_lines(spark.read.parquet(f"{out}/documents"), "slug")
+    return train_and_publish(spark, lines.select(tf.tokens("text").alias("words")), out)
+
+
+def crawl_train_and_query(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Crawl all linked pages, train on them, and answer the synonym and relation queries.
+
+    Both batches are answered from the saved model and also written as result files
+    beside it. Returns ``kind, query_id, rank, word, similarity``.
+    """
+    out = fresh_dir(spark, "crawl-model")
+    pages = read_table(spark, data_dir, "link_pages")
+    reached = corpus.reachability(spark, pages, read_table(spark, data_dir, "crawl_seeds"), f"{out}/crawl")
+    stored = pages.join(reached, "page_key", "left_semi").select("page_key", F.col("content").alias("text"))
+    path = files.compact_corpus(stored, f"{out}/corpus", num_files=STORE_FILES, key="page_key")
+    lines = text_ops.to_lines(files.read_compacted(spark, path), "page_key")
+    train_and_publish(spark, lines.select(tf.tokens("text").alias("words")), out)
+    mo.word_vectors(mo.load_model(f"{out}/model")).write.parquet(f"{out}/reloaded")
+    words = spark.read.parquet(f"{out}/reloaded")
+    asked = read_table(spark, data_dir, "query_words").select("query_id", "word")
+    triples = read_table(spark, data_dir, "query_triples").select("query_id", "word1", "word2", "word3")
+    sim.synonyms(words, asked, k=k, places=12).write.parquet(f"{out}/synonym-answers")
+    sim.relations(words, triples, k=k, places=12).write.parquet(f"{out}/relation-answers")
+    synonyms, relations = (spark.read.parquet(f"{out}/{kind}-answers") for kind in ("synonym", "relation"))
+    files.write_synonym_results(synonyms.withColumn("index", F.col("rank") - 1), f"{out}/synonyms")
+    files.write_relation_results(relations, f"{out}/relations")
+    columns = ["query_id", "rank", "word", "similarity"]
+    return synonyms.select(F.lit("synonyms").alias("kind"), *columns).union(
+        relations.select(F.lit("relations").alias("kind"), *columns))
+
+
+def record_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the corpus and return the jobs that Spark ran for it and the executors that ran them."""
+    out = fresh_dir(spark, "w2v-recorded")
+    train_and_publish(spark, corpus_sentences(spark, data_dir), out)
+    return recorded_tables(spark, f"{out}/run")

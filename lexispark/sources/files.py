@@ -162,6 +162,29 @@ def write_relation_results(results: DataFrame, path: str, overwrite: bool = Fals
     )
 
 
+def write_by_query_file(rows: DataFrame, path: str, order: list[str], columns: dict[str, str]) -> None:
+    """One CSV table with header per query file, under ``path/file_date=<d>/file_name=<f>``.
+
+    ``columns`` names the column that each field of the tables comes from. Rows are in
+    ``order``; a very long table has several part files that follow each other by name.
+    Tables that are already there for the same files are replaced, others stay.
+    """
+    keys = ["file_date", "file_name", *order]
+    fields = [F.col(source).alias(f"_{i}") for i, source in enumerate(columns.values())]
+    (
+        rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        .select("file_date", "file_name", *fields)
+        .withColumnsRenamed({f"_{i}": name for i, name in enumerate(columns)})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_date", "file_name")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
 def write_results(results: DataFrame, path: str, layout: str, overwrite: bool = False) -> None:
     """Write a result table in one of its layouts: ``synonyms`` (indexed CSV with
     header), ``relations`` (four-column CSV without header) or ``parquet``."""
