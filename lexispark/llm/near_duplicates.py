@@ -4,7 +4,9 @@ A text is a bag of five-word shingles weighted by frequency in the text and rari
 the corpus. Consistent sampling draws shingles so that two texts agree in one draw
 with a probability equal to their weighted Jaccard similarity; draws are grouped in
 bands, and texts that agree in a whole band become candidates. Every candidate link is
-verified by the weighted Jaccard similarity of the full texts.
+verified by the weighted Jaccard similarity of the full texts. Weights lower it a little
+where copies are common and edits rare, so a link also counts if the share of equal
+shingles alone is large enough.
 
 Exact copies are folded into one representative first. A bucket of few texts compares
 all of them. A larger one compares its members with the one that collides most often
@@ -223,7 +225,7 @@ def candidate_links(members: DataFrame, threshold: float, small: int) -> DataFra
 
     Members of a bucket with up to ``small`` texts are all linked to each other, those
     of a larger one to its leader. Texts whose total weights differ too much for the
-    threshold can't be similar and get no link.
+    threshold can't be similar and get no link; a tenth is left for how weights differ.
     """
     large = broadcast_if_small(large_buckets(members, small))
     stars = members.join(large, "key").select(
@@ -233,19 +235,20 @@ def candidate_links(members: DataFrame, threshold: float, small: int) -> DataFra
            .select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.weight").alias("wa"), F.col("y.weight").alias("wb"))
            .filter("a < b"))
-    similar = F.least("wa", "wb") >= F.greatest("wa", "wb") * (threshold - 1e-6)
+    similar = F.least("wa", "wb") >= F.greatest("wa", "wb") * (threshold * 0.9)
     return (stars.union(few).filter((F.col("a") != F.col("b")) & similar)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the smaller weights over the sum of the larger ones, of two sorted bags."""
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two sorted bags (smaller over larger weights), or the plain one if that is higher."""
     at = np.minimum(np.searchsorted(a[0], b[0]), max(len(a[0]) - 1, 0))
     if not len(a[0]) or not len(b[0]):
         return 0.0
     same = a[0][at] == b[0]
     shared = np.minimum(a[1][at[same]], b[1][same]).sum(dtype=np.float64)
-    return float(shared / (a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64) - shared))
+    weighted = shared / (a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64) - shared)
+    return float(max(weighted, same.sum() / (len(a[0]) + len(b[0]) - same.sum())))
 
 
 def verify(links: DataFrame, docs: DataFrame, size: int, rarity: Rarity, threshold: float) -> DataFrame:
@@ -262,7 +265,7 @@ def verify(links: DataFrame, docs: DataFrame, size: int, rarity: Rarity, thresho
                     (part,) = text_slices(batch.column(column).slice(i, 1))
                     found = bag(Words(part), size, rarity)
                     bags[x] = found.ids, found.weights
-            found = [(x, y, s) for x, y in zip(a, b) if (s := weighted_jaccard(bags[x], bags[y])) >= threshold]
+            found = [(x, y, s) for x, y in zip(a, b) if (s := similarity(bags[x], bags[y])) >= threshold]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*found)) or [[], [], []], (pa.int64(), pa.int64(), pa.float64()))],
                 ["a", "b", "similarity"])
@@ -301,7 +304,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     """``doc_id, class_id, similar``: the class of every document, named by its smallest id.
 
     Documents are in one class if a chain of exact copies and of links with a weighted
-    Jaccard similarity of at least ``threshold`` joins them; ``similar`` counts the
+    or plain Jaccard similarity of at least ``threshold`` joins them; ``similar`` counts the
     verified links of the document's text. Null texts count as empty, and equal texts
     without any word are copies. A repeated row is returned as often as it occurs; a row without a
     ``doc_id`` gets no class. Columns other than ``doc_id`` and ``text`` are ignored.
