@@ -9,10 +9,11 @@ where copies are common and edits rare, so a link also counts if the share of eq
 shingles alone is large enough.
 
 Exact copies are folded into one representative first. A bucket of few texts compares
-all of them. A larger one compares its members with the one that collides most often
-over all bands, which is the original in a family of edited copies; members that it
-doesn't link meet again in the smaller buckets of texts that agree in two bands. So
-work grows with the members of a bucket, not with their pairs.
+all of them. A larger one first compares its members with the one that collides most
+often over all bands, which is the original in a family of edited copies. Members that
+end up outside its class are compared with every member of the bucket, until one joins
+them to that class. So most work grows with the members of a bucket, not with their
+pairs, and yet no link between two of them is missed.
 """
 
 from __future__ import annotations
@@ -279,6 +280,86 @@ def verify(links: DataFrame, docs: DataFrame, size: int, rarity: Rarity, thresho
             .dropDuplicates(["a", "b"]))  # ids that repeat in the documents repeat their links
 
 
+def joining_links(texts: Bag, ids: np.ndarray, roots: np.ndarray, asks: np.ndarray, leads: int,
+                  threshold: float, step: int = 256) -> list[tuple[int, int, float]]:
+    """Links ``a, b, similarity`` that join the classes ``roots`` of similar texts, none that joins nothing new.
+
+    Texts that ask are compared with all that don't, ``step`` at a time, until they are
+    in the class ``leads``.
+    """
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while x in above:
+            above[x] = x = above.get(above[x], above[x])
+        return x
+
+    sizes = np.diff(texts.first)
+    total = np.bincount(np.repeat(np.arange(len(ids)), sizes), weights=texts.weights, minlength=len(ids))
+    held, asking, found = np.flatnonzero(~asks), np.flatnonzero(asks), []
+    for at in range(0, len(held), step):
+        others = held[at : at + step]
+        places = np.concatenate([np.arange(texts.first[i], texts.first[i + 1]) for i in others])
+        places, owner = (x[np.argsort(texts.ids[places])] for x in (places, np.repeat(np.arange(len(others)), sizes[others])))
+        shingles, weights = texts.ids[places], texts.weights[places]
+        asking = [i for i in asking if top(int(roots[i])) != top(leads)]
+        for i in asking:
+            own = slice(texts.first[i], texts.first[i + 1])
+            low = np.searchsorted(shingles, texts.ids[own])
+            often = np.searchsorted(shingles, texts.ids[own], side="right") - low
+            same = np.repeat(low - np.cumsum(often) + often, often) + np.arange(often.sum())
+            equal = np.bincount(owner[same], minlength=len(others))
+            shared = np.bincount(owner[same], weights=np.minimum(np.repeat(texts.weights[own], often), weights[same]), minlength=len(others))
+            similar = np.maximum(shared / (total[i] + total[others] - shared), equal / (sizes[i] + sizes[others] - equal))
+            for k in np.flatnonzero(similar >= threshold):
+                a, b = top(int(roots[i])), top(int(roots[others[k]]))
+                if a != b:
+                    above[max(a, b)] = min(a, b)
+                    found.append((*sorted((int(ids[i]), int(ids[others[k]]))), float(similar[k])))
+    return found
+
+
+def links_to_others(members: DataFrame, roots: DataFrame, docs: DataFrame, size: int, rarity: Rarity,
+                    threshold: float, small: int, block: int = 1 << 17) -> DataFrame:
+    """Verified links of the texts that large buckets hold outside their leader's class.
+
+    ``roots`` are the classes so far. Each such text meets all members of its large
+    buckets. Both sides are dealt into blocks of about ``block`` shingles, and every pair
+    of blocks is a task's group, so no bucket is too large for a task and no pair of
+    texts becomes a row.
+    """
+    large = broadcast_if_small(large_buckets(members, small).select("key", F.col("leader.id").alias("leader")))
+    placed = (members.join(large, "key").join(roots, "id", "left")
+              .join(roots.select(F.col("id").alias("leader"), F.col("root").alias("leads")), "leader", "left")
+              .select("key", "id", "weight", F.coalesce("root", "id").alias("root"), F.coalesce("leads", "leader").alias("leads"))
+              .withColumn("apart", F.col("root") != F.col("leads")).checkpoint())
+    blocks = placed.groupBy("key").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("weight"))) / block).alias("rows"),
+        F.ceil(F.sum("weight") / block).alias("columns")).filter("rows > 0")
+    placed = placed.join(broadcast_if_small(blocks), "key")
+
+    def dealt(asks: bool, own: str, other: str) -> DataFrame:
+        place = {own: F.pmod(F.xxhash64("id"), own), other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))}
+        return (placed.filter("apart") if asks else placed).select(
+            "key", place["rows"].alias("row"), place["columns"].alias("column"), "id", "root", "leads", F.lit(asks).alias("asks"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        bags = [bag(Words(part), size, rarity) for part in text_slices(group["text"].combine_chunks())]
+        sizes = np.concatenate([np.diff(b.first) for b in bags])
+        texts = Bag(np.concatenate([b.ids for b in bags]), np.concatenate([b.weights for b in bags]),
+                    np.concatenate([[0], np.cumsum(sizes)]))
+        ids, roots, asks = (group[c].to_numpy() for c in ("id", "root", "asks"))
+        found = joining_links(texts, ids, roots, asks, group["leads"][0].as_py(), threshold)
+        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [[], [], []], (pa.int64(), pa.int64(), pa.float64()))],
+                        ["a", "b", "similarity"])
+
+    ids = broadcast_if_small(placed.select("id").distinct())
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ids, "id", "left_semi")
+    return (dealt(True, "rows", "columns").union(dealt(False, "columns", "rows")).join(texts, "id")
+            .groupBy("key", "row", "column").applyInArrow(compare, "a long, b long, similarity double")
+            .dropDuplicates(["a", "b"]))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, root``: the smallest id that links ``a, b`` connect each id to.
 
@@ -305,7 +386,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
 
     Documents are in one class if a chain of exact copies and of links with a weighted
     or plain Jaccard similarity of at least ``threshold`` joins them; ``similar`` counts the
-    verified links of the document's text. Null texts count as empty, and equal texts
+    verified links of the document's text, of which large buckets need only some. Null texts count as empty, and equal texts
     without any word are copies. A repeated row is returned as often as it occurs; a row without a
     ``doc_id`` gets no class. Columns other than ``doc_id`` and ``text`` are ignored.
     """
@@ -327,19 +408,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     first = candidate_links(members, threshold, small).checkpoint()
     links = verify(first, docs, size, rarity, threshold).checkpoint()
 
-    # members of large buckets that aren't linked to the leader meet again by pairs of keys
     roots = components(links)
-    large = broadcast_if_small(large_buckets(members, small).select("key", F.col("leader.id").alias("leader")))
-    placed = (members.join(large, "key").join(roots, "id", "left")
-              .join(roots.select(F.col("id").alias("leader"), F.col("root").alias("leads")), "leader", "left")
-              .filter(~F.coalesce(F.col("root"), F.col("id")).eqNullSafe(F.coalesce("leads", "leader"))))
-    apart = placed.groupBy("id", "weight", "degree").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    pairs = apart.select("id", "weight", "degree", F.explode("keys").alias("x"), "keys").select(
-        "id", "weight", "degree", "x", F.explode("keys").alias("y")).filter("x < y")
-    second = candidate_links(pairs.select(F.xxhash64("x", "y").alias("key"), "id", "weight", "degree"), threshold, small)
-    second = second.join(first, ["a", "b"], "left_anti").checkpoint()
-    if not second.isEmpty():
-        links = links.union(verify(second, docs, size, rarity, threshold)).checkpoint()
+    others = links_to_others(members, roots, docs, size, rarity, threshold, small).checkpoint()
+    if not others.isEmpty():
+        links = links.union(others).checkpoint()
         roots = components(links)
 
     similar = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("similar"))

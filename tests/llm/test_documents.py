@@ -54,6 +54,18 @@ def test_near_duplicate_classes_equal_brute_force(docs_of, odd_texts):
     assert found[n + odd_texts.index("Hello, world!") + 1] == odd["Hello, world!"]
 
 
+def test_copies_of_edited_copies_are_one_class(docs_of):
+    draw = random.Random(3)
+    texts = [prose(draw, "xa", 150).split()]
+    while len(texts) < 1500:  # each an edited copy of an earlier one, made up for the test
+        words = list(draw.choice(texts[-300:]))
+        for _ in range(draw.randint(1, 3)):
+            words[draw.randrange(len(words))] = "edited" + str(draw.random())[2:8]
+        texts.append(words)
+    found = near_duplicates.near_duplicates(docs_of([" ".join(words) for words in texts])).collect()
+    assert {r.class_id for r in found} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     roots = {r.id: r.root for r in near_duplicates.components(links).collect()}
