@@ -6,7 +6,8 @@ with a probability equal to their weighted Jaccard similarity; draws are grouped
 bands, and texts that agree in a whole band become candidates. Every candidate link is
 verified by the weighted Jaccard similarity of the full texts. Weights lower it a little
 where copies are common and edits rare, so a link also counts if the share of equal
-shingles alone is large enough.
+shingles alone is large enough. Texts that repeat shingles are therefore drawn from a
+second time as if they didn't, and meet their copies without the repetition.
 
 Exact copies are folded into one representative first. A bucket of few texts compares
 all of them. A larger one first compares its members with the one that collides most
@@ -176,8 +177,22 @@ def band_keys(texts: Bag, bands: int, rows: int) -> np.ndarray:
     return keys
 
 
+def all_keys(texts: Bag, rarity: Rarity, bands: int, rows: int) -> list[np.ndarray]:
+    """Distinct keys of each text: by its weights and, where shingles repeat, also by those without repetition."""
+    keys = list(band_keys(texts, bands, rows).view(np.int64))
+    sizes = np.diff(texts.first)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    once = rarity.weights[(texts.ids % np.uint64(BUCKETS)).astype(np.int64)]
+    repeats = np.bincount(text, weights=texts.weights > once, minlength=len(sizes)) > 0
+    chosen = repeats[text]
+    plain = Bag(texts.ids[chosen], once[chosen], np.concatenate([[0], np.cumsum(sizes[repeats])]))
+    for i, more in zip(np.flatnonzero(repeats), band_keys(plain, bands, rows).view(np.int64)):
+        keys[i] = np.union1d(keys[i], more)
+    return keys
+
+
 def signatures(docs: DataFrame, size: int, rarity: Rarity, bands: int, rows: int) -> DataFrame:
-    """``doc_id, copy, weight, bands``: equal ``copy`` marks texts with the same words.
+    """``doc_id, copy, weight, shingles, bands``: equal ``copy`` marks texts with the same words.
 
     Capitals of A-Z and what stands between words make no difference. Texts without
     a word are copies if their bytes are equal; they have no bands.
@@ -199,16 +214,16 @@ def signatures(docs: DataFrame, size: int, rarity: Rarity, bands: int, rows: int
                         copy[has, k] = np.add.reduceat(h * powers, words.first[has])
                 for i in np.flatnonzero(counts == 0):
                     copy[i] = np.frombuffer(hashlib.blake2b(part[int(i)].as_py().encode(), digest_size=16).digest(), np.uint64)
-                keys = band_keys(texts, bands, rows).view(np.int64)
+                keys = all_keys(texts, rarity, bands, rows)
                 weight = np.bincount(np.repeat(np.arange(n), np.diff(texts.first)), weights=texts.weights, minlength=n)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, n), pa.array([f"{a:016x}{b:016x}" for a, b in copy.tolist()]),
-                    pa.array(weight), pa.array([k if c else [] for k, c in zip(keys, counts)], pa.list_(pa.int64()))],
-                    ["doc_id", "copy", "weight", "bands"])
+                    pa.array(weight), pa.array(np.diff(texts.first)), pa.array([k if c else [] for k, c in zip(keys, counts)], pa.list_(pa.int64()))],
+                    ["doc_id", "copy", "weight", "shingles", "bands"])
                 at += n
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sign, "doc_id long, copy string, weight double, bands array<long>")
+        sign, "doc_id long, copy string, weight double, shingles long, bands array<long>")
 
 
 def large_buckets(members: DataFrame, small: int) -> DataFrame:
@@ -217,28 +232,32 @@ def large_buckets(members: DataFrame, small: int) -> DataFrame:
     There are at most 1 / ``small`` as many as members, mostly few enough to broadcast,
     so that no task has to gather the members of a large bucket.
     """
-    return (members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("degree", "id", "weight")).alias("leader"))
+    return (members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("degree", "id", "weight", "shingles")).alias("leader"))
             .filter(F.col("n") > small).select("key", "leader"))
 
 
 def candidate_links(members: DataFrame, threshold: float, small: int) -> DataFrame:
-    """Links ``a, b`` to verify between members ``key, id, weight, degree`` of buckets.
+    """Links ``a, b`` to verify between members ``key, id, weight, shingles, degree`` of buckets.
 
     Members of a bucket with up to ``small`` texts are all linked to each other, those
-    of a larger one to its leader. Texts whose total weights differ too much for the
-    threshold can't be similar and get no link; a tenth is left for how weights differ.
+    of a larger one to its leader. The ratio of total weights is the most that the weighted
+    similarity can be, the ratio of distinct shingles the most that the plain one can be;
+    texts for which both are too low get no link.
     """
     large = broadcast_if_small(large_buckets(members, small))
-    stars = members.join(large, "key").select(
-        F.col("leader.id").alias("a"), F.col("id").alias("b"), F.col("leader.weight").alias("wa"), F.col("weight").alias("wb"))
-    few = (members.join(large, "key", "left_anti").groupBy("key").agg(F.collect_list(F.struct("id", "weight")).alias("all"))
+    text = F.struct("id", "weight", "shingles")
+    stars = members.join(large, "key").select(F.col("leader").dropFields("degree").alias("x"), text.alias("y"))
+    few = (members.join(large, "key", "left_anti").groupBy("key").agg(F.collect_list(text).alias("all"))
            .filter(F.size("all") > 1)
            .select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-           .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.weight").alias("wa"), F.col("y.weight").alias("wb"))
-           .filter("a < b"))
-    similar = F.least("wa", "wb") >= F.greatest("wa", "wb") * (threshold * 0.9)
-    return (stars.union(few).filter((F.col("a") != F.col("b")) & similar)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+           .filter("x.id < y.id"))
+
+    def may_reach(total: str) -> Column:
+        x, y = F.col(f"x.{total}"), F.col(f"y.{total}")
+        return F.least(x, y) >= F.greatest(x, y) * (threshold - 1e-6)  # sums are rounded
+
+    return (stars.union(few).filter((F.col("x.id") != F.col("y.id")) & (may_reach("weight") | may_reach("shingles")))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -331,11 +350,11 @@ def links_to_others(members: DataFrame, roots: DataFrame, docs: DataFrame, size:
     large = broadcast_if_small(large_buckets(members, small).select("key", F.col("leader.id").alias("leader")))
     placed = (members.join(large, "key").join(roots, "id", "left")
               .join(roots.select(F.col("id").alias("leader"), F.col("root").alias("leads")), "leader", "left")
-              .select("key", "id", "weight", F.coalesce("root", "id").alias("root"), F.coalesce("leads", "leader").alias("leads"))
+              .select("key", "id", "shingles", F.coalesce("root", "id").alias("root"), F.coalesce("leads", "leader").alias("leads"))
               .withColumn("apart", F.col("root") != F.col("leads")).checkpoint())
     blocks = placed.groupBy("key").agg(
-        F.ceil(F.sum(F.when(F.col("apart"), F.col("weight"))) / block).alias("rows"),
-        F.ceil(F.sum("weight") / block).alias("columns")).filter("rows > 0")
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("shingles"))) / block).alias("rows"),
+        F.ceil(F.sum("shingles") / block).alias("columns")).filter("rows > 0")
     placed = placed.join(broadcast_if_small(blocks), "key")
 
     def dealt(asks: bool, own: str, other: str) -> DataFrame:
@@ -399,12 +418,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     copies = signed.groupBy("copy").agg(F.min("doc_id").alias("id"))
 
     distinct = (signed.join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .select(F.col("doc_id").alias("id"), "weight", "bands"))
-    keyed = distinct.select("id", "weight", F.explode("bands").alias("key"))
+                .select(F.col("doc_id").alias("id"), "weight", "shingles", "bands"))
+    keyed = distinct.select("id", "weight", "shingles", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     members = keyed.join(shared, "key")
     degrees = members.groupBy("id").agg(F.sum("n").alias("degree"))
-    members = members.join(degrees, "id").select("key", "id", "weight", "degree").checkpoint()
+    members = members.join(degrees, "id").select("key", "id", "weight", "shingles", "degree").checkpoint()
     first = candidate_links(members, threshold, small).checkpoint()
     links = verify(first, docs, size, rarity, threshold).checkpoint()
 

@@ -66,6 +66,14 @@ def test_copies_of_edited_copies_are_one_class(docs_of):
     assert {r.class_id for r in found} == {0}
 
 
+def test_repetition_does_not_hide_a_copy(docs_of):
+    draw = random.Random(4)
+    texts = [prose(draw, "xa", 200) for _ in range(30)]
+    again = [" ".join([text] * draw.randint(2, 4)) for text in texts]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs_of(texts + again)).collect()}
+    assert [found[i] for i in range(60)] == [*range(30), *range(30)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     roots = {r.id: r.root for r in near_duplicates.components(links).collect()}
