@@ -113,17 +113,20 @@ def log_ratio(text: Column, ratios: np.ndarray) -> Column:
     return score(text.cast("string"))
 
 
-def best_threshold(good: np.ndarray, bad: np.ndarray, cost: float = 50.0) -> float:
-    """Where to cut so that lost good documents, each as bad as ``cost`` kept bad ones, weigh least.
+def best_threshold(good: np.ndarray, bad: np.ndarray, cost: int = 10) -> float:
+    """Where to cut so that the share of good documents lost, ``cost`` times, and of bad ones kept is least.
 
-    The cut lies in the middle of the widest gap that is as good.
+    Shares don't depend on how many documents of each label there are, and a few wrong
+    labels can't outweigh all bad documents. The cut lies in the middle of the widest gap
+    that is as good.
     """
     if not len(good) or not len(bad):
         return -np.inf
     values = np.sort(np.concatenate([good, bad]))
     cuts = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2])
     gaps = np.concatenate([[0], np.diff(values)])
-    lost = np.searchsorted(np.sort(good), cuts) * cost + len(bad) - np.searchsorted(np.sort(bad), cuts)
+    # both shares times both numbers of documents: whole numbers, so equal cuts are equal
+    lost = np.searchsorted(np.sort(good), cuts) * cost * len(bad) + (len(bad) - np.searchsorted(np.sort(bad), cuts)) * len(good)
     best = np.flatnonzero(lost == lost.min())
     return float(cuts[best[np.argmax(gaps[best])]])
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,12 @@ def test_quality_rejects_junk_and_samples_by_weight(spark, docs_of, odd_texts):
     assert quality.score(nothing, quality.fit(nothing, labels)).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 10])
+def test_wrong_labels_do_not_switch_the_quality_threshold_off(times):
+    good = np.concatenate([np.linspace(1, 2, 1700 * times), np.full(50 * times, -3.0)])  # junk labelled good, made up for the test
+    assert 0 < quality.best_threshold(good, np.linspace(-2, 0, 285)) < 1
+
+
 def test_toxic_documents_are_found_disguised_or_not(spark, docs_of, odd_texts):
     draw = random.Random(9)
     insults = ["blockhead", "nitwit", "dunce"]  # mild words stand for abuse
