@@ -186,3 +186,4 @@ def test_pipeline_packs_what_the_stages_keep(spark, folder, tokenizers_dir, requ
     assert 0.6 * total < kept < total
     full = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0]
     assert full <= 4096
+    assert packed.filter("ids is null or length(ids) != 4 * length or crc32(ids) != ids_crc32").isEmpty()
