@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm import (
-    bpe, language, licenses, lsh_search, near_duplicates, packing, quality, token_counts, topk_search, toxicity)
+    bpe, language, licenses, lsh_search, near_duplicates, packing, quality, token_counts, topk_search, toxicity, warc)
 from lexispark.llm.batches import id_remainder, small_batches
+from lexispark.session import fresh_dir
 from lexispark.sources.tables import read_table
 
 #: Every twentieth vector is a query of the vector searches.
@@ -99,3 +100,13 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizers: str | None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(bpe.text_of(F.col("ids"), definition), 256).alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back: length, digest and kind of every record."""
+    small_batches(spark)
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), fresh_dir(spark, "warc"))
+    records = warc.read_archives(archives).filter(F.col("record_id").startswith(warc.PAGE_URN))
+    return records.select(
+        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"), "target_uri", "valid")
