@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm import (
-    bpe, language, licenses, lsh_search, near_duplicates, packing, quality, token_counts, topk_search, toxicity, warc)
+    bpe, language, licenses, lsh_search, near_duplicates, packing, quality, ranked_search, token_counts, topk_search,
+    toxicity, warc)
 from lexispark.llm.batches import id_remainder, small_batches
 from lexispark.session import fresh_dir
 from lexispark.sources.tables import read_table
@@ -110,3 +111,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"), "target_uri", "valid")
+
+
+def search_benchmark_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best by their words."""
+    return ranked_search.search_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
