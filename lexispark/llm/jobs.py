@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm import (
-    bpe, language, licenses, lsh_search, near_duplicates, packing, quality, ranked_search, token_counts, topk_search,
-    toxicity, warc)
+    bpe, language, licenses, lsh_search, manifest, near_duplicates, packing, quality, ranked_search, token_counts,
+    topk_search, toxicity, warc)
 from lexispark.llm.batches import id_remainder, small_batches
 from lexispark.session import fresh_dir
 from lexispark.sources.tables import read_table
@@ -25,6 +25,8 @@ QUERY_STEP = 20
 #: One document in five (toxicity) or four (language) is held out of training.
 TOXICITY_FOLDS, TOXICITY_HELD = 5, 0
 LANGUAGE_FOLDS, LANGUAGE_HELD = 4, 2
+#: One document in seven is changed before the manifest is checked.
+TAMPERED_FOLDS = 7
 
 
 def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
@@ -116,3 +118,15 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_benchmark_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match every benchmark item best by their words."""
     return ranked_search.search_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against a copy in which one in seven has a wrong length."""
+    def leaf(n_chars):
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = id_remainder(F.col("doc_id"), TAMPERED_FOLDS) == 0
+    found = manifest.manifest(read_documents(spark, data_dir), F.col("lang"), leaf(F.col("n_chars")),
+                              claim=F.when(changed, leaf(F.col("n_chars") + 1)))
+    digests = ("leaf", "subroot", "root", "proof_sha256", "folded_root")
+    return found.select("doc_id", *[F.lower(F.hex(c)).alias(c) for c in digests], "verified")
