@@ -27,9 +27,12 @@ from lexispark.llm.pieces import ID_BYTES, WordEncoder
 from lexispark.session import fresh_dir
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
+#: Words whose tokens a task keeps: about 100 MB. More words are merged again and again if there are fewer.
+KNOWN_WORDS = 400_000
 
 
-def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, keep_ids: bool = False) -> DataFrame:
+def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, keep_ids: bool = False,
+               known_words: int = KNOWN_WORDS) -> DataFrame:
     """Token pieces of every document: place in the document, length and CRC-32 of the ids.
 
     ``task`` and ``place`` say which of the task's pieces of that length it is.
@@ -37,7 +40,7 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, kee
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = WordEncoder(definition), TaskContext.get().partitionId()
+        encoder, task = WordEncoder(definition, known_words), TaskContext.get().partitionId()
         end, seen, step = end_id.to_bytes(ID_BYTES, "little"), [0] * (capacity + 1), capacity * ID_BYTES
         for batch in batches:
             ids, at = batch.column(0).to_pylist(), 0
@@ -120,18 +123,20 @@ def slots(plan: list[tuple[int, list[int]]]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 4).T
 
 
-def pack(docs: DataFrame, definition: str, capacity: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, definition: str, capacity: int = 4096, end_id: int = 1, keep_ids: bool = False,
+         known_words: int = KNOWN_WORDS) -> DataFrame:
     """Place every piece of every document in a sequence of at most ``capacity`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``definition`` is
     the JSON text of a ``tokenizers`` file with word ends. Returns a row per piece:
     ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. A null or empty
     text is one piece that holds the end id; repeated rows are packed each for
-    itself; an empty table gives no rows.
+    itself; an empty table gives no rows. ``known_words`` bounds each task's word table,
+    which trades memory for time.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "pieces")
-    cut_pieces(docs, definition, capacity, end_id, keep_ids).write.parquet(path)
+    cut_pieces(docs, definition, capacity, end_id, keep_ids, known_words).write.parquet(path)
     pieces = spark.read.parquet(path)
 
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))

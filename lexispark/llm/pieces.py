@@ -43,7 +43,7 @@ def load_tokenizer(definition: str):
 class WordEncoder:
     """Encodes texts piece by piece; ``max_pieces`` bounds its table, which starts anew when full."""
 
-    def __init__(self, definition: str, max_pieces: int = 100_000):
+    def __init__(self, definition: str, max_pieces: int):
         import tiktoken
 
         self.tokenizer = load_tokenizer(definition)
