@@ -57,7 +57,7 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
 class Counter:
     """Counts pieces of texts; ``max_words`` bounds the table of known words."""
 
-    def __init__(self, words: Vocabulary, max_words: int = 200_000):
+    def __init__(self, words: Vocabulary, max_words: int):
         import ahocorasick
 
         self.vocabulary, self.max_words = words, max_words
@@ -103,16 +103,17 @@ class Counter:
         return sum(n for n, _ in found), math.fsum(s for _, s in found)
 
 
-def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
+def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], known_words: int = 1_000_000) -> DataFrame:
     """``doc_id, n_tokens, score`` of every document: pieces and log-probability.
 
     A null or empty text has no tokens and score 0. Rows are counted each for
-    itself, other columns are ignored.
+    itself, other columns are ignored. ``known_words`` bounds each task's word table,
+    which trades memory for time.
     """
 
     @F.arrow_udf("n_tokens long, score double")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = Counter(vocabulary(pieces))
+        counter = Counter(vocabulary(pieces), known_words)
         for batch in batches:
             for part in text_slices(batch):
                 found = [counter.count(text) for text in part.to_pylist()]
