@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lexispark.llm.batches import BYTE_CODES, Words, bounded_sample, broadcast_if_small, mix, text_slices
 from lexispark.operators.ordering import with_position
+from lexispark.session import fresh_dir
 
 BUCKETS = 1 << 16
 #: Count tables travel in this many parts, so that many tasks can add them up.
@@ -176,9 +177,12 @@ def sample(scored: DataFrame, share: float, scale: float = 10.0, seed: int = 0)
     its order) and ``sampled``. The noise follows from ``doc_id`` and the seed, so
     a run can be repeated.
     """
+    spark, path = scored.sparkSession, fresh_dir(scored.sparkSession, "scores")
+    scored.write.parquet(path)  # texts are scored once, however often the scores are read
+    scored = spark.read.parquet(path)
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = F.when(F.col("accepted"), F.col("log_ratio") * scale - F.log(-F.log(uniform)))
     drawn = with_position(scored.withColumn("noisy_weight", noisy), [F.desc_nulls_last("noisy_weight"), F.col("doc_id")],
-                          "draw", partitions=max(1, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+                          "draw", partitions=max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     size = int(share * scored.filter("accepted").count())
     return drawn.withColumn("sampled", F.col("accepted") & (F.col("draw") <= size))
