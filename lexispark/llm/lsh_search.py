@@ -67,15 +67,22 @@ class Tables:
             found = found | visited[bucket]
         return np.flatnonzero(found)
 
-    def visit(self, chances: np.ndarray, wanted: float) -> np.ndarray:
-        """The likeliest buckets that together meet a neighbour with the wanted probability."""
+    def visit(self, chances: np.ndarray, wanted: float, least: int = 0) -> np.ndarray:
+        """Rows of the likeliest buckets that together meet a neighbour with the wanted probability.
+
+        Further buckets follow until ``least`` rows are found, or all.
+        """
         order = np.argsort(-chances)
         missed = np.ones(len(order))
         for t in range(self.tables):
             missed *= 1 - np.minimum(np.cumsum(np.where(self.table[order] == t, chances[order], 0)), 1)
-        visited = np.zeros(len(order), dtype=bool)
-        visited[order[: int(np.searchsorted(-missed, wanted - 1)) + 1]] = True
-        return visited
+        visited, number = np.zeros(len(order), dtype=bool), int(np.searchsorted(-missed, wanted - 1)) + 1
+        while True:
+            visited[order[:number]] = True
+            rows = self.members(visited)
+            if len(rows) >= least or number >= len(order):
+                return rows
+            number *= 2
 
 
 def multi_probe(query_ids, queries, ids, vectors, k, longest, tables, functions, width, wanted):
@@ -89,11 +96,11 @@ def multi_probe(query_ids, queries, ids, vectors, k, longest, tables, functions,
     out = []
     for i, at in enumerate(places):
         direction = directions[i].astype(np.float32)
-        rows = index.members(index.visit(index.chances(at, 1.0), 0.3))
+        rows = index.visit(index.chances(at, 1.0), 0.3)
         near = quick[rows] @ direction
         kth = np.partition(near, len(near) - k)[len(near) - k] if len(near) > k else -1.0
         distance = math.sqrt(max(2 - 2 * float(kth), 1e-4))
-        rows = index.members(index.visit(index.chances(at, distance), wanted))
+        rows = index.visit(index.chances(at, distance), wanted, k + 1)
         rows = rows[ids[rows] != query_ids[i]]
         near = quick[rows] @ direction
         if len(near) > k:  # rounding of the quick scores can't hide a row of the answer
@@ -109,8 +116,9 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20, wanted:
                       vector_column: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: about the ``k`` largest inner products of each query.
 
-    ``wanted`` is the probability with which each true neighbour is to be met. Scores
-    are exact, in double precision. ``is_query`` selects the queries; candidates are all
+    ``wanted`` is the probability with which each true neighbour is to be met; with up to
+    ``k`` candidates all are returned. Scores are exact, in double precision, and equal
+    ones go to the smaller id. Rows that repeat an id count once. ``is_query`` selects the queries; candidates are all
     rows but the query's own. Vectors that are null, empty or zero or hold a null or
     non-finite component take no part.
     """

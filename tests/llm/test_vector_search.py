@@ -69,3 +69,12 @@ def test_few_candidates_and_empty_tables(spark):
     for search in (exact_top_k, approximate_top_k):
         assert [i for i, _ in answers(search(table, F.col("vec_id") == 0))[0]] == [1]
         assert answers(search(table.filter("vec_id < 0"), F.col("vec_id") == 0)) == {}
+
+
+@pytest.mark.parametrize("size", [3, 11, 20, 21])
+def test_small_tables_give_all_candidates(spark, size):
+    rows = np.random.default_rng(size).normal(size=(size, 64)).astype(np.float32)
+    table = spark.createDataFrame([(20 * i, v.tolist(), "s", "i") for i, v in enumerate(rows)], SCHEMA)
+    for search in (exact_top_k, approximate_top_k):
+        got = answers(search(table, F.col("vec_id") >= 0))
+        assert {q: len(found) for q, found in got.items()} == dict.fromkeys(range(0, 20 * size, 20), size - 1)
