@@ -8,7 +8,9 @@ Both are trained together by stochastic gradient descent in NumPy on a bounded s
 As everything before the softmax is linear, embeddings and output weights are
 multiplied once after training, and a text costs one small table row per subword.
 A held-back part of the sample sets the temperature of the probabilities and the
-level below which a prediction is rejected.
+level below which a prediction is rejected. That level is one of the winning score, not
+of its probability: probabilities only compare the learned languages with each other,
+while the subwords of another language give every one of them a low score.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from lexispark.llm.batches import BYTE_CODES, bounded_sample, mix, text_bytes, t
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
+#: Of right answers on held-back texts, one in a hundred has a lower winning score; the level is this share of that score.
+ROOM_BELOW = 0.8
 _CODES = BYTE_CODES.copy()
 _CODES[ord("0") : ord("9") + 1] = 0  # digits tell nothing about the language
 _SEPARATOR = np.uint64(0x5851F42D4C957F2D)
@@ -113,7 +117,7 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, ep
     """
     languages = sorted({x[0] for x in examples})
     if len(languages) < 2:
-        return LanguageModel(languages or [UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.0)
+        return LanguageModel(languages or [UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, -np.inf)
     random = np.random.default_rng(seed)
     order = random.permutation(len(examples))
     held, used = order[::5], np.delete(order, np.s_[::5])
@@ -140,11 +144,9 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, ep
     truth = np.array([place[examples[i][0]] for i in held])
     fits = {t: -np.log(_softmax(raw / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in (0.25, 0.5, 1, 2, 4)}
     temperature = min(fits, key=fits.get)
-    sure = _softmax(raw / temperature)
-    right = sure.max(axis=1)[sure.argmax(axis=1) == truth]
-    # no example that was told right may be lost, with as much room again below it
-    least = max(1.2 / len(languages), min(right, default=0.0) / 2)
-    return LanguageModel(languages, scores, bias, float(temperature), float(min(least, min(right, default=0.0) * 0.9)))
+    right = raw.max(axis=1)[raw.argmax(axis=1) == truth]
+    least = ROOM_BELOW * float(np.quantile(right, 0.01)) if len(right) else -np.inf
+    return LanguageModel(languages, scores, bias, float(temperature), least)
 
 
 def fit(docs: DataFrame, per_language: int = 600) -> LanguageModel:
@@ -160,8 +162,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """``lang_pred, score, accepted`` of a text.
 
     A null text, or one without any letter, is ``und`` with score 0 and rejected. Other
-    texts always get a learned language; ``accepted`` is false where its probability
-    is too low to be believed.
+    texts always get a learned language; ``accepted`` is false where its score is too
+    low for a text in that language.
     """
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
@@ -169,11 +171,12 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         names = np.array(model.languages, dtype=object)
         for batch in batches:
             for part in text_slices(batch):
-                sure = _softmax((mean_scores(part, model.scores) + model.bias) / model.temperature)
+                raw = mean_scores(part, model.scores) + model.bias
+                sure = _softmax(raw / model.temperature)
                 known, best = _has_letter(part), sure.max(axis=1)
                 yield pa.StructArray.from_arrays([
                     pa.array(np.where(known, names[sure.argmax(axis=1)], UNKNOWN), pa.string()),
-                    pa.array(np.where(known, best, 0.0)), pa.array(known & (best >= model.least))],
+                    pa.array(np.where(known, best, 0.0)), pa.array(known & (raw.max(axis=1) >= model.least))],
                     ["lang_pred", "score", "accepted"])
 
     return predict(text.cast("string"))

@@ -103,6 +103,18 @@ def test_languages_are_told_and_strangers_rejected(docs_of):
     assert language.identify(docs.filter("doc_id < 0"), language.fit(docs.filter("doc_id < 0"))).count() == 0
 
 
+@pytest.mark.parametrize("stranger", ["xa", "xb", "xc"])
+def test_a_language_left_out_of_training_is_rejected(docs_of, stranger):
+    draw = random.Random(7)
+    names = [draw.choice("xa xb xc".split()) for _ in range(900)]
+    docs = docs_of([prose(draw, n, draw.choice([20, 80])) for n in names], dict(enumerate(names)))
+    model = language.fit(docs.filter(F.col("doc_id") < 600).filter(F.col("lang") != stranger))
+    accepted = {r.doc_id: r.accepted for r in language.identify(docs, model).collect()}
+    learned = [accepted[i] for i in range(600, 900) if names[i] != stranger]
+    others = [accepted[i] for i in range(900) if names[i] == stranger]
+    assert np.mean(learned) >= 0.98 and np.mean(others) <= 0.05
+
+
 def spoil(draw, text):
     """Junk as crawls hold it: shouted, littered with signs, or one word over and over."""
     words = text.split()
