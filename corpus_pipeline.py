@@ -50,7 +50,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the remaining documents in sequences of 4096 tokens; ``ids`` holds the tokens of each piece."""
     small_batches(spark)
-    return packing.pack(docs, tokenizer_definition("word_bpe_49k.json"), keep_ids=True)
+    return packing.pack(docs, tokenizer_definition("word_bpe_49k.json"), keep_ids=True, known_words=100_000)
 
 
 STAGES = [
