@@ -3,9 +3,9 @@
 A regular-expression pipeline, all JVM-side: scripts, styles, comments,
 navigation and footers are removed before any other tag, so markup inside a
 script string (such as ``</p>``) cannot end a paragraph early. The article is
-the first ``<article>`` element, else the body, else the whole page. Block
-tags become line breaks, other tags disappear, entities are decoded with
-``&amp;`` last, and blank lines are dropped.
+the first ``<article>`` element. On pages without one, :func:`main_text` finds the
+story among the blocks of the body. Block tags become line breaks, other tags
+disappear, entities are decoded with ``&amp;`` last, and blank lines are dropped.
 """
 
 from __future__ import annotations
@@ -82,12 +82,84 @@ def to_text(fragment) -> Column:
     return F.regexp_replace(out, "^\\n+|\\n+\\z", "")
 
 
+# Marks around link text and before paragraphs; HTML allows none of these characters.
+LINK_START, LINK_END, PARAGRAPH = "\x01", "\x02", "\x03"
+# Characters that a block has to offer beyond its links to count as part of a story.
+PARAGRAPH_COST = 25
+BLOCK_COST = 60
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _mark_links(fragment: Column) -> Column:
+    """Put the text of every link on one line between :data:`LINK_START` and :data:`LINK_END`."""
+    def link(part: Column) -> Column:
+        inner = F.regexp_replace(F.substring_index(part, LINK_END, 1), "<[^>]*>|\\s+", " ")
+        rest = F.when(part.contains(LINK_END), F.substr(part, F.position(F.lit(LINK_END), part) + 1)).otherwise("")
+        return F.concat(F.lit(LINK_START), inner, F.lit(LINK_END), rest)
+
+    closed = F.regexp_replace(fragment, "(?i)</a\\s*>", LINK_END)
+    parts = F.split(closed, "(?i)<a\\b[^>]*>")
+    return _let(parts, lambda p: F.concat(
+        F.replace(p[0], F.lit(LINK_END)), F.array_join(F.transform(F.slice(p, 2, F.greatest(F.size(p), F.lit(1))), link), "")))
+
+
+def _block(line: Column) -> Column:
+    """One line of marked text as ``text, gain, linked``."""
+    text = F.trim(F.translate(line, LINK_START + LINK_END + PARAGRAPH, ""))
+    plain = F.length(F.regexp_replace(line, f"{LINK_START}[^{LINK_END}]*{LINK_END}", ""))
+    linked = F.length(line) - plain
+    cost = F.when(line.contains(PARAGRAPH), PARAGRAPH_COST).otherwise(BLOCK_COST)
+    return F.struct(text.alias("text"), F.greatest(plain - 2 * linked - cost, -cost).alias("gain"), (linked > plain).alias("linked"))
+
+
+def _best_run(gains: Column) -> Column:
+    """The run of consecutive blocks with the largest total gain, as ``best, start, stop`` (zero-based, end excluded)."""
+    def state(best, start, stop, total, since, at) -> Column:
+        return F.struct(best.alias("best"), start.alias("start"), stop.alias("stop"),
+                        total.alias("total"), since.alias("since"), at.alias("at"))
+
+    def add(s: Column, gain: Column) -> Column:
+        fresh = s["total"] <= 0
+        total, since, at = F.when(fresh, gain).otherwise(s["total"] + gain), F.when(fresh, s["at"]).otherwise(s["since"]), s["at"] + 1
+        better = total > s["best"]
+        return state(F.when(better, total).otherwise(s["best"]), F.when(better, since).otherwise(s["start"]),
+                     F.when(better, at).otherwise(s["stop"]), total, since, at)
+
+    return F.aggregate(gains, state(*[F.lit(0)] * 6), add)
+
+
+def main_text(fragment) -> Column:
+    """The story of a page body, one line per block, without menus and lists of links.
+
+    Every block gains its characters outside links and loses twice those within links
+    and a fixed cost, which is lower for paragraphs and the most it can lose. The story is the run of blocks with the
+    largest total, so a short line between paragraphs stays, while menus, teasers and
+    notices on either side don't. Blocks within it that are mostly links are left out.
+    A body in which no block gains anything is returned whole.
+    """
+    marked = F.regexp_replace(F.translate(_col(fragment), LINK_START + LINK_END + PARAGRAPH, ""), "(?i)<p\\b[^>]*>", f"<p>{PARAGRAPH}")
+    blocks = F.filter(F.transform(F.split(to_text(_mark_links(marked)), "\n"), _block), lambda b: b["text"] != "")
+
+    def story(blocks: Column) -> Column:
+        run = _best_run(F.transform(blocks, lambda b: b["gain"]))
+        chosen = _let(run, lambda r: F.when(r["best"] > 0, F.filter(
+            F.slice(blocks, r["start"] + 1, r["stop"] - r["start"]), lambda b: ~b["linked"])).otherwise(blocks))
+        return F.array_join(F.transform(chosen, lambda b: b["text"]), "\n")
+
+    return _let(blocks, story)
+
+
 def article_text(html) -> Column:
-    """Main article text: ``<article>`` when present, else ``<body>``, else the whole page."""
-    cleaned = strip_noise(html)
-    article = F.regexp_extract(cleaned, "(?is)<article\\b[^>]*>(.*?)(?:</article\\s*>|\\z)", 1)
-    body = F.regexp_extract(cleaned, "(?is)<body\\b[^>]*>(.*?)(?:</body\\s*>|\\z)", 1)
-    has_article = F.regexp_like(cleaned, F.lit("(?is)<article\\b"))
-    has_body = F.regexp_like(cleaned, F.lit("(?is)<body\\b"))
-    chosen = F.when(has_article, article).when(has_body, body).otherwise(cleaned)
-    return to_text(chosen)
+    """Main article text: ``<article>`` when present, else the story found in ``<body>`` or the whole page."""
+    def extract(cleaned: Column) -> Column:
+        article = F.regexp_extract(cleaned, "(?is)<article\\b[^>]*>(.*?)(?:</article\\s*>|\\z)", 1)
+        body = F.regexp_extract(cleaned, "(?is)<body\\b[^>]*>(.*?)(?:</body\\s*>|\\z)", 1)
+        has_article = F.regexp_like(cleaned, F.lit("(?is)<article\\b"))
+        has_body = F.regexp_like(cleaned, F.lit("(?is)<body\\b"))
+        return F.when(has_article, to_text(article)).otherwise(main_text(F.when(has_body, body).otherwise(cleaned)))
+
+    return _let(strip_noise(html), extract)
