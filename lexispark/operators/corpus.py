@@ -7,8 +7,7 @@
 * :func:`reachability` is the same walk without order or budget.
 * :func:`search_pages` ranks pages for phrases by BM25.
 * :func:`extract_articles`, :func:`assemble_documents` turn downloads into text.
-* :func:`key_documents`, :class:`DocumentStore` key documents by title slug,
-  the latest write winning.
+* :func:`latest_by_slug`, :func:`slug_collisions` work on writes keyed by title slug.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from lexispark.functions import html as hf
 from lexispark.functions import text as tf
 from lexispark.operators.ordering import with_position
+from lexispark.operators.store import key_documents
 from lexispark.sources.attempts import new_attempt, numbered_steps
 
 log = logging.getLogger(__name__)
@@ -384,11 +384,6 @@ def assemble_documents(hits: DataFrame, fetches: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- document store
 
 
-def key_documents(docs: DataFrame, title: str = "title") -> DataFrame:
-    """Add the storage key ``slug`` of each document's title."""
-    return docs.withColumn("slug", tf.slug(title))
-
-
 def latest_by_slug(writes: DataFrame, order: str = "write_seq", extra: tuple[str, ...] = ()) -> DataFrame:
     """Per slug, the write with the largest ``order`` and the number of writes.
 
@@ -422,59 +417,6 @@ def slug_collisions(writes: DataFrame) -> DataFrame:
     )
 
 
-class DocumentStore:
-    """A slug-keyed document table in versioned Parquet folders.
-
-    Each merge writes a new version: the current row per slug with its write count,
-    and every write_seq merged so far. A merge that was stopped half way leaves an
-    incomplete attempt, which is ignored; the next merge writes its own.
-    Writes already applied are ignored, so merging the same writes again
-    changes nothing. Older versions are kept.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _newest(self) -> tuple[int, str | None]:
-        """Number and documents folder of the newest complete version; -1 and None without any."""
-        versions = numbered_steps(self.spark, f"{self.path}/documents", "version")
-        newest = max(versions, default=-1)
-        return newest, versions.get(newest)
-
-    def current(self) -> DataFrame | None:
-        documents = self._newest()[1]
-        return None if documents is None else self.spark.read.parquet(documents)
-
-    def merge(self, writes: DataFrame) -> DataFrame:
-        """Apply ``write_seq, title, text`` writes; the largest write_seq per slug wins."""
-        v, documents = self._newest()
-        incoming = writes.select("write_seq", "title", "text").dropDuplicates(["write_seq"])
-        if v >= 0:
-            applied = self.spark.read.parquet(f"{self.path}/applied/{documents.rsplit('/', 1)[1]}")
-            incoming = incoming.join(applied, "write_seq", "left_anti")
-        candidates = key_documents(incoming).select(
-            "slug", "write_seq", "title", "text", F.lit(1).cast("bigint").alias("writes")
-        )
-        if v >= 0:
-            candidates = candidates.unionByName(self.spark.read.parquet(documents))
-        merged = (
-            candidates.groupBy("slug")
-            .agg(
-                F.max_by(F.struct("write_seq", "title", "text"), "write_seq").alias("w"),
-                F.sum("writes").cast("bigint").alias("writes"),
-            )
-            .select("slug", "w.write_seq", "w.title", "w.text", "writes")
-        )
-        log_rows = incoming.select("write_seq")
-        if v >= 0:
-            log_rows = log_rows.unionByName(applied)
-        target = new_attempt(f"{self.path}/documents/version={v + 1}")
-        log_rows.write.mode("error").parquet(f"{self.path}/applied/{target.rsplit('/', 1)[1]}")
-        merged.write.mode("error").parquet(target)  # completes the version
-        return self.current()
-
-
 def stored_documents(writes: DataFrame) -> DataFrame:
     """The store that applying ``writes`` yields, computed without writing it."""
     return latest_by_slug(key_documents(writes.select("write_seq", "title", "text")))

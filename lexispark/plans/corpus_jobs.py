@@ -12,6 +12,7 @@ from lexispark.operators import corpus
 from lexispark.operators import model as mo
 from lexispark.operators import text as text_ops
 from lexispark.operators.neighbours import nearest
+from lexispark.operators.store import DocumentHistory, DocumentStore
 from lexispark.session import fresh_dir
 from lexispark.sources import files
 from lexispark.sources.tables import read_table
@@ -148,10 +149,20 @@ def document_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All document writes applied to a new slug-keyed store; the latest write wins."""
-    store = corpus.DocumentStore(spark, fresh_dir(spark, "store"))
+    store = DocumentStore(spark, fresh_dir(spark, "store"))
     return store.merge(_writes(spark, data_dir)).select("slug", "write_seq", "title", "text", "writes")
 
 
+def document_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every version of every document, taken in by day, with the write that replaced it.
+
+    With a ``path`` the history there grows; days that it already has are replaced.
+    """
+    history = DocumentHistory(spark, path or fresh_dir(spark, "history"))
+    history.take_in(read_table(spark, data_dir, "doc_writes"), F.to_date("written_at"))
+    return history.versions()
+
+
 def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slugs shared by writes with different titles."""
     return corpus.slug_collisions(_writes(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexispark.functions import text as tf
 from lexispark.operators import corpus
+from lexispark.operators.store import DocumentStore
 from lexispark.plans import corpus_jobs
 from lexispark.session import shared_dir
 from lexispark.sources import files
@@ -43,7 +44,7 @@ WRITES = [
 
 def test_store_keeps_latest_write_and_is_idempotent(spark):
     writes = spark.createDataFrame(WRITES, "write_seq long, title string, text string")
-    store = corpus.DocumentStore(spark, f"{shared_dir(spark)}/test-store-{uuid.uuid4().hex}")
+    store = DocumentStore(spark, f"{shared_dir(spark)}/test-store-{uuid.uuid4().hex}")
     first = {r.slug: (r.write_seq, r.text, r.writes) for r in store.merge(writes).collect()}
     assert first == {"cafe-noir": (2, "second", 2), "strae_5-final": (3, "", 1), "": (5, "kyoto", 2)}
     again = {r.slug: (r.write_seq, r.text, r.writes) for r in store.merge(writes).collect()}

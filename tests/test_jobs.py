@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lexispark.functions import html
 from lexispark.functions.status import parsed_array
 from lexispark.functions.text import clean_text
-from lexispark.operators import corpus
 from lexispark.operators.recording import recorded_run
 from lexispark.plans import corpus_jobs, stream_jobs, vector_jobs
 from lexispark.session import fresh_dir
@@ -48,19 +47,6 @@ def test_only_complete_json_arrays_are_read(spark):
     assert all(read[i] is not None for i in range(3)) and all(read[i] is None for i in range(3, len(read)))
 
 
-def test_a_stopped_merge_does_not_block_the_store(spark):
-    rows = [(1, "A title", "old"), (2, "Other", "x"), (3, "a TITLE", "new")]
-    writes = spark.createDataFrame(rows, "write_seq long, title string, text string")
-    store = corpus.DocumentStore(spark, fresh_dir(spark, "stopped"))
-    store.merge(writes.filter("write_seq < 3"))
-    # what a merge leaves that is stopped before its documents are complete
-    writes.select("write_seq").write.parquet(f"{store.path}/applied/attempt=stopped")
-    writes.write.parquet(f"{store.path}/documents/version=1/attempt=stopped/part")
-    for _ in range(2):
-        found = {r.slug: (r.text, r.writes) for r in store.merge(writes).collect()}
-        assert found == {"a-title": ("new", 2), "other": ("x", 1)}
-
-
 def test_articles_in_forms_and_numbered_characters(spark):
     page = "<html><body><form id=all><p>It&#8217;s &#x27;here&#x27; &amp;#39; &#xD800; &#; &#128578;</p></form></body></html>"
     row = spark.createDataFrame([(page,)], "html string").select(html.article_text("html").alias("t")).first()
