@@ -12,9 +12,11 @@ from lexispark.operators import corpus
 from lexispark.operators import model as mo
 from lexispark.operators import text as text_ops
 from lexispark.operators.neighbours import nearest
+from lexispark.operators.search_index import SearchIndex
 from lexispark.operators.store import DocumentHistory, DocumentStore
 from lexispark.session import fresh_dir
 from lexispark.sources import files
+from lexispark.sources.buckets import BUCKET, BucketTables
 from lexispark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -104,6 +106,28 @@ def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.search_pages(pages, phrases, k=10)
 
 
+def search_alerts(spark: SparkSession, data_dir: str, index_dir: str | None = None, since: str | None = None) -> DataFrame:
+    """New pages among the ten best of a search phrase on the day they were fetched.
+
+    With an ``index_dir`` the index there grows: pages fetched on or after the date
+    ``since`` are added, earlier ones are not read again, and only days from then on are
+    reported. A day that is run again replaces its pages and its alerts.
+    """
+    pages = _pages(spark, data_dir).select("page_key", F.col("content").alias("text"), F.to_date("fetched_at").alias("day"))
+    if since is not None:
+        pages = pages.filter(F.col("day") >= F.lit(since).cast("date"))
+    path = index_dir or fresh_dir(spark, "alerts")
+    index = SearchIndex(spark, f"{path}/index")
+    index.add(pages, F.col("day"))
+    phrases = _seeds(spark, data_dir).where(F.col("kind") == "search")
+    first = None if since is None else spark.range(1).select(F.unix_date(F.lit(since).cast("date"))).first()[0]
+    found = index.search(phrases, [d for d in index.days() if first is None or d >= first]).filter(F.col("added") == F.col("day"))
+    alerts = BucketTables(spark, f"{path}/alerts")
+    alerts.commit(replace={"alerts": found.withColumn(BUCKET, F.col("day")).repartition(BUCKET)})
+    return alerts.read("alerts", "day int, seed_pos long, rank int, page_key string, score double").select(
+        F.date_from_unix_date("day").alias("alert_date"), "seed_pos", "rank", "page_key", "score")
+
+
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and main article text of each downloaded page."""
     fetches = read_table(spark, data_dir, "page_fetches").select("fetch_id", "url", "http_status", "html")
