@@ -14,6 +14,7 @@ from lexispark.operators import text as text_ops
 from lexispark.operators.neighbours import nearest
 from lexispark.operators.search_index import SearchIndex
 from lexispark.operators.store import DocumentHistory, DocumentStore
+from lexispark.operators.vector_index import VectorIndex
 from lexispark.session import fresh_dir
 from lexispark.sources import files
 from lexispark.sources.buckets import BUCKET, BucketTables
@@ -239,6 +240,25 @@ def search_documents_by_meaning(spark: SparkSession, data_dir: str, k: int = 10)
     return found.select("seed_pos", "rank", F.col("word").alias("slug"), "similarity")
 
 
+def related_documents(spark: SparkSession, data_dir: str, index_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The ten stored documents closest in meaning to each one, as further reading.
+
+    The index of all documents is kept under ``index_dir``, where
+    :class:`lexispark.operators.vector_index.VectorIndex` searches it for other texts.
+    """
+    vectors = read_table(spark, data_dir, "model_vectors").select("word", "vector")
+    stored = corpus.stored_documents(_writes(spark, data_dir)).select("slug", tf.tokens("text").alias("words"))
+    known = stored.select("slug", F.explode("words").alias("word")).join(
+        vectors.where(F.col("vector").isNotNull()).select("word"), "word", "left_semi").select("slug").distinct()
+    embedded = mo.embed_texts(stored.join(known, "slug", "left_semi"), vectors, key="slug", dimension=100)
+    documents = _written(spark, embedded.select(F.col("slug").alias("key"), F.col("embedding").alias("vector")))
+    index = VectorIndex(spark, index_dir or fresh_dir(spark, "document-index"))
+    index.train(documents)
+    index.add(documents)
+    found = index.search(documents, k=k, skip_own=True)
+    return found.select(F.col("key").alias("slug"), "rank", F.col("found").alias("related_slug"), "similarity")
+
+
 def crawl_in_sessions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """A full crawl in sessions of 10, 100, 1000, ... pages, each resuming from the saved state."""
     visits = corpus.crawl_in_sessions(spark, _pages(spark, data_dir), _seeds(spark, data_dir),
