@@ -55,3 +55,20 @@ def numbered_steps(spark: SparkSession, folder: str, prefix: str) -> dict[int, s
             if attempt is not None:
                 out[n] = attempt
     return out
+
+
+def complete_version(spark: SparkSession, folder: str) -> None:
+    """Mark a version as whole, once everything in it is written."""
+    fs, _, jvm = _fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False).close()
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A new folder for results that take the place of those of all earlier runs."""
+    return new_attempt(f"{folder.rstrip('/')}/version={max(numbered_steps(spark, folder, 'version'), default=0) + 1}")
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The results that count: the newest version that was written completely."""
+    versions = numbered_steps(spark, folder, "version")
+    return versions[max(versions)] if versions else None
