@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexispark.operators.ordering import with_position
+from lexispark.sources.buckets import BUCKET, BucketTables
 
 log = logging.getLogger(__name__)
 
@@ -162,27 +163,27 @@ def write_relation_results(results: DataFrame, path: str, overwrite: bool = Fals
     )
 
 
-def write_by_query_file(rows: DataFrame, path: str, order: list[str], columns: dict[str, str]) -> None:
-    """One CSV table with header per query file, under ``path/file_date=<d>/file_name=<f>``.
+def results_by_query_file(spark: SparkSession, path: str) -> BucketTables:
+    """CSV tables with header, one folder per query file, in buckets of one day (days since 1970-01-01)."""
+    return BucketTables(spark, path, "csv", ("file_name",), header="true", escape='"', emptyValue="")
 
-    ``columns`` names the column that each field of the tables comes from. Rows are in
-    ``order``; a very long table has several part files that follow each other by name.
-    Tables that are already there for the same files are replaced, others stay.
+
+def write_by_query_file(tables: BucketTables, days: list[int], rows: dict[str, tuple[DataFrame, list[str], dict[str, str]]]) -> None:
+    """Replace the tables of some days: by name, their rows, their order and their columns.
+
+    The columns name what each field of a table comes from. Rows need ``file_date`` and
+    ``file_name``. A very long table has several part files that follow each other by
+    name. What other days have stays, and a file that has no rows any more has no table.
     """
-    keys = ["file_date", "file_name", *order]
-    fields = [F.col(source).alias(f"_{i}") for i, source in enumerate(columns.values())]
-    (
-        rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        .select("file_date", "file_name", *fields)
-        .withColumnsRenamed({f"_{i}": name for i, name in enumerate(columns)})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_date", "file_name")
-        .option("header", "true")
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    def table(found: DataFrame, order: list[str], columns: dict[str, str]) -> DataFrame:
+        # sorted by the folders first, as the writer would sort the rows again otherwise
+        keys = [BUCKET, "file_name", *order]
+        fields = [F.col(source).alias(f"_{i}") for i, source in enumerate(columns.values())]
+        return (found.withColumn(BUCKET, F.unix_date("file_date")).repartitionByRange(*keys).sortWithinPartitions(*keys)
+                .select(BUCKET, "file_name", *fields)
+                .withColumnsRenamed({f"_{i}": name for i, name in enumerate(columns)}))
+
+    tables.commit(replace={name: table(*parts) for name, parts in rows.items()}, emptied=days)
 
 
 def write_results(results: DataFrame, path: str, layout: str, overwrite: bool = False) -> None:

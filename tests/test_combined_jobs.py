@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import glob
 import json
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from lexispark.functions.text import tokens
 from lexispark.operators import corpus, runs
 from lexispark.plans import corpus_jobs, model_jobs, vector_jobs
 from lexispark.session import fresh_dir
+from lexispark.sources.files import results_by_query_file
 
 
 def test_sessions_visit_what_one_crawl_visits(spark, mid_dir):
@@ -64,13 +66,44 @@ def test_query_files_get_their_own_results(spark, small_dir):
     vectors = spark.read.parquet(f"{small_dir}/model_vectors.parquet").select("word", "vector")
     want = vector_jobs.sim.synonyms(vectors, queries, k=10).select("query_id.*", (F.col("rank") - 1).alias("index"), "word").collect()
     assert want and sorted(answers.select("file_name", "line_no", "index", "word").collect()) == sorted(want)
-    before = {p: open(p).read() for p in glob.glob(f"{out.removeprefix('file:')}/results/*/*/*.csv")}
+    tables = results_by_query_file(spark, out)
+
+    def texts(table):
+        """Each file's table; part files follow each other by name."""
+        found = collections.defaultdict(str)
+        for folder in tables.folders(table):
+            for part in sorted(glob.glob(f"{folder.removeprefix('file:')}/*/*.csv")):
+                head, _, body = open(part).read().partition("\n")
+                assert head in (",word,similarity,original_word", '"",word,similarity,original_word')
+                # the last digits of a similarity depend on the size of the product it comes from
+                found[part.split("/")[-2]] += re.sub(r"(\.\d{9})\d+", r"\1", body)
+        return found
+
+    before = texts("results")
     assert len(before) >= lines.select("file_name").distinct().count() * 0.9
-    assert all(text.startswith(",word,similarity,original_word\n") or text.startswith('"",word') for text in before.values())
-    day = str(lines.agg(F.min("file_date")).first()[0])
-    vector_jobs.synonyms_by_query_file(spark, small_dir, out, file_date=day)
-    after = {p: open(p).read() for p in glob.glob(f"{out.removeprefix('file:')}/results/*/*/*.csv")}
-    assert {p for p in before if day not in p.split("file_name")[0]} <= set(after) and sorted(before.values()) == sorted(after.values())
+    folders, day = tables.state()[1]["results"], lines.agg(F.min("file_date")).first()[0]
+    vector_jobs.synonyms_by_query_file(spark, small_dir, out, file_date=str(day))
+    after = tables.state()[1]["results"]
+    assert [d for d in folders if folders[d] != after[d]] == [(day - dt.date(1970, 1, 1)).days]
+    assert texts("results") == before
+
+
+def test_results_of_words_that_are_unknown_now_go(spark):
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 1.0]), ("c", [0.0, 1.0])], "word string, vector array<float>")
+    out, days = fresh_dir(spark, "daily"), (dt.date(2026, 1, 5), dt.date(2026, 1, 6))
+
+    def run(words, day=None):
+        folder = fresh_dir(spark, "tables")
+        rows = [(d, f"queries/{d}.csv", i, w) for d in days for i, w in enumerate(words, 1)]
+        spark.createDataFrame(rows, "file_date date, file_name string, line_no long, word string").write.parquet(f"{folder}/query_file_lines.parquet")
+        vectors.write.parquet(f"{folder}/model_vectors.parquet")
+        vector_jobs.synonyms_by_query_file(spark, folder, out, file_date=day)
+        found = results_by_query_file(spark, out).state()[1]
+        return {name: len(found[name]) for name in ("results", "unknown")}
+
+    assert run(["a", "x"]) == {"results": 2, "unknown": 2}
+    assert run(["x"], "2026-01-05") == {"results": 1, "unknown": 2}  # old answers are gone
+    assert run(["b"], "2026-01-06") == {"results": 1, "unknown": 1}  # and so is an old list of unknown words
 
 
 def test_time_of_a_run_is_split_without_counting_twice(spark):
