@@ -8,9 +8,10 @@ Both are trained together by stochastic gradient descent in NumPy on a bounded s
 As everything before the softmax is linear, embeddings and output weights are
 multiplied once after training, and a text costs one small table row per subword.
 A held-back part of the sample sets the temperature of the probabilities and the
-level below which a prediction is rejected. That level is one of the winning score, not
-of its probability: probabilities only compare the learned languages with each other,
-while the subwords of another language give every one of them a low score.
+level below which a prediction is rejected. That level is not one of probability, which
+only compares the learned languages with each other, but of how familiar the subwords are:
+those of another language were rare in training, whereas a text that mixes learned
+languages consists of frequent ones.
 """
 
 from __future__ import annotations
@@ -28,15 +29,15 @@ from lexispark.llm.batches import BYTE_CODES, bounded_sample, mix, text_bytes, t
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-#: Of right answers on held-back texts, one in a hundred has a lower winning score; the level is this share of that score.
-ROOM_BELOW = 0.8
+#: How far below the median the level lies, as a multiple of how far one held-back text in a hundred does.
+ROOM_BELOW = 2.0
 _CODES = BYTE_CODES.copy()
 _CODES[ord("0") : ord("9") + 1] = 0  # digits tell nothing about the language
 _SEPARATOR = np.uint64(0x5851F42D4C957F2D)
 
 
 class LanguageModel(NamedTuple):
-    """Scores of every subword bucket for every language, and how to read them."""
+    """Scores of every subword bucket for every language, its log frequency in the last column, and how to read them."""
 
     languages: list[str]
     scores: np.ndarray
@@ -117,7 +118,7 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, ep
     """
     languages = sorted({x[0] for x in examples})
     if len(languages) < 2:
-        return LanguageModel(languages or [UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, -np.inf)
+        return LanguageModel(languages or [UNKNOWN], np.zeros((BUCKETS, 2), np.float32), np.zeros(1), 1.0, -np.inf)
     random = np.random.default_rng(seed)
     order = random.permutation(len(examples))
     held, used = order[::5], np.delete(order, np.s_[::5])
@@ -135,17 +136,18 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, ep
             weights -= 0.05 * now * np.outer(mean, error)
             bias -= 0.001 * now * error
             embeddings[buckets] -= now * shares[:, None] * back
-    seen = np.zeros(BUCKETS, dtype=bool)
+    often = np.zeros(BUCKETS)
     for i in used:
-        seen[examples[i][1]] = True
-    embeddings[~seen] = 0  # a subword that training never met says nothing
-    scores = (embeddings @ weights).astype(np.float32)
-    raw = np.array([examples[i][2] @ scores[examples[i][1]] + bias for i in held])
+        often[examples[i][1]] += examples[i][2]
+    embeddings[often == 0] = 0  # a subword that training never met says nothing
+    scores = np.column_stack([embeddings @ weights, np.log((often + 1e-3) / often.sum())]).astype(np.float32)
+    means = np.array([examples[i][2] @ scores[examples[i][1]] for i in held])
+    raw, familiar = means[:, :-1] + bias, means[:, -1]
     truth = np.array([place[examples[i][0]] for i in held])
     fits = {t: -np.log(_softmax(raw / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in (0.25, 0.5, 1, 2, 4)}
     temperature = min(fits, key=fits.get)
-    right = raw.max(axis=1)[raw.argmax(axis=1) == truth]
-    least = ROOM_BELOW * float(np.quantile(right, 0.01)) if len(right) else -np.inf
+    low, middle = np.quantile(familiar, [0.01, 0.5])
+    least = float(middle - ROOM_BELOW * (middle - low))
     return LanguageModel(languages, scores, bias, float(temperature), least)
 
 
@@ -162,8 +164,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """``lang_pred, score, accepted`` of a text.
 
     A null text, or one without any letter, is ``und`` with score 0 and rejected. Other
-    texts always get a learned language; ``accepted`` is false where its score is too
-    low for a text in that language.
+    texts always get a learned language; ``accepted`` is false where its subwords
+    are too rare for a text in any of them.
     """
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
@@ -171,12 +173,12 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         names = np.array(model.languages, dtype=object)
         for batch in batches:
             for part in text_slices(batch):
-                raw = mean_scores(part, model.scores) + model.bias
-                sure = _softmax(raw / model.temperature)
+                means = mean_scores(part, model.scores)
+                sure = _softmax((means[:, :-1] + model.bias) / model.temperature)
                 known, best = _has_letter(part), sure.max(axis=1)
                 yield pa.StructArray.from_arrays([
                     pa.array(np.where(known, names[sure.argmax(axis=1)], UNKNOWN), pa.string()),
-                    pa.array(np.where(known, best, 0.0)), pa.array(known & (raw.max(axis=1) >= model.least))],
+                    pa.array(np.where(known, best, 0.0)), pa.array(known & (means[:, -1] >= model.least))],
                     ["lang_pred", "score", "accepted"])
 
     return predict(text.cast("string"))
