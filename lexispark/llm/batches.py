@@ -3,6 +3,7 @@ bytes, bounded samples of labelled documents and size-checked broadcasts."""
 
 from __future__ import annotations
 
+import ctypes
 import zlib
 from collections.abc import Iterator
 
@@ -31,6 +32,14 @@ def small_batches(spark: SparkSession, rows: int = 1_000, max_bytes: int = 8_000
             spark.conf.set(key, str(most))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a reused worker would keep it for ever."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Split a text column into runs of about ``max_bytes`` and 50,000 texts at most; null becomes empty.
 
@@ -44,7 +53,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         to = min(at + 50_000, max(at + 1, int(np.searchsorted(ends, done + max_bytes, side="right"))))
         yield texts.slice(at, to - at)
         at = to
-    pa.default_memory_pool().release_unused()  # a reused worker would keep it for ever
+    release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
