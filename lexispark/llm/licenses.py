@@ -4,13 +4,15 @@ Exact phrases count wherever their words stand one after another, whatever separ
 them. Beside them, fuzzy search finds notices with up to a stated number of wrong,
 missing or additional characters: a phrase that may hold ``k`` errors is split into
 ``k + 1`` pieces, one of which must appear unharmed. The pieces are looked for as plain
-bytes; around each place found, the ``regex`` library matches the whole phrase with
-bounded errors and gives its span.
+bytes in the text with runs of separators shortened to one space. Where a piece stands,
+the phrase can only begin a few characters off its usual distance; in that window the
+``regex`` library matches it with bounded errors and gives its span.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -86,6 +88,14 @@ def _all_places(needle: bytes, text: bytes) -> Iterator[int]:
         at = text.find(needle, at + 1)
 
 
+def _match(window: bytes, pattern) -> tuple[int, int, int] | None:
+    """Errors and byte span of the best match in a window, whose ends may cut characters."""
+    cut = next((i for i, byte in enumerate(window) if byte & 0xC0 != 0x80), len(window))
+    text = window[cut:].decode(errors="ignore")
+    match = pattern.search(text)
+    return match and (sum(match.fuzzy_counts), *(cut + len(text[:x].encode()) for x in match.span()))
+
+
 class Scanner:
     """Finds exact phrases and notices in slices of a text column."""
 
@@ -118,34 +128,49 @@ class Scanner:
                     exact[i].append((int(np.searchsorted(starts, a) - first[i]), label))
                 found = pattern.search(plain, a + 1)
         spans: list[list] = [[] for _ in range(len(texts))]
+        letters = np.frombuffer(plain, dtype=np.uint8) != 32
+        kept = letters.copy()
+        kept[1:] |= letters[:-1]
+        kept[bounds[:-1][bounds[:-1] < len(data)]] = True
+        places = np.flatnonzero(kept)
+        short = np.frombuffer(plain, dtype=np.uint8)[kept].tobytes()
+        edges = np.searchsorted(places, bounds)
         for notice, pattern in zip(self.notices, self.patterns):
-            done = -1
-            for at in sorted({p for seed in notice.seeds for p in _all_places(seed, plain)}):
-                if at < done:
-                    continue
-                i = int(np.searchsorted(bounds, at, side="right")) - 1
-                span = self._match(plain, data, int(bounds[i]), int(bounds[i + 1]), at, notice, pattern)
-                if span:
-                    done = span[2]
-                    spans[i].append((notice.label, span[1] - int(bounds[i]), span[2] - int(bounds[i]), span[0]))
+            for a, b, errors in self._matches(short, edges, notice, pattern):
+                i = int(np.searchsorted(edges, a, side="right")) - 1
+                spans[i].append((notice.label, int(places[a] - bounds[i]), int(places[b - 1] + 1 - bounds[i]), errors))
         return list(zip(np.diff(first).tolist(), exact, spans))
 
     @staticmethod
-    def _match(plain: bytes, data, start: int, end: int, at: int, notice: Notice, pattern):
-        """Errors and byte span of a notice around a seed, or None. Runs of separators count as one space."""
-        reach = 2 * len(notice.phrase) + notice.errors
-        lo, hi = max(start, at - reach), min(end, at + reach)
-        while lo > start and (data[lo] & 0xC0) == 0x80:
-            lo -= 1
-        while hi < end and (data[hi] & 0xC0) == 0x80:
-            hi += 1
-        places = [p for p in range(lo, hi) if plain[p] != 32 or p == lo or plain[p - 1] != 32]
-        window = bytes(plain[p] for p in places).decode()
-        found = pattern.search(window)
-        if not found:
-            return None
-        a, b = (len(window[:x].encode()) for x in found.span())
-        return sum(found.fuzzy_counts), places[a], places[b - 1] + 1
+    def _matches(short: bytes, edges: np.ndarray, notice: Notice, pattern) -> list[tuple[int, int, int]]:
+        """Byte spans and errors of a notice, in order. Of matches that overlap, the one with fewest errors counts."""
+        phrase = notice.phrase.encode()
+        slack = 4 * notice.errors  # a wrong character has four bytes at most
+        windows = set()
+        for seed in notice.seeds:
+            at = np.fromiter(_all_places(seed, short), np.int64)
+            text = np.searchsorted(edges, at, side="right") - 1
+            for offset in _all_places(seed, phrase):
+                start = np.maximum(at - offset - slack, edges[text])
+                end = np.minimum(at - offset + len(phrase) + slack, edges[text + 1])
+                windows.update(zip(start.tolist(), end.tolist()))
+        words = phrase.split()
+        found, seen = set(), {}
+        for lo, hi in windows:
+            window = short[lo:hi]
+            if window not in seen:  # texts that repeat themselves are matched once
+                # an error harms one word at most
+                likely = sum(word in window for word in words) >= len(words) - notice.errors
+                seen[window] = _match(window, pattern) if likely else None
+            if seen[window]:
+                errors, a, b = seen[window]
+                found.add((errors, lo + a, lo + b))
+        taken: list[tuple[int, int, int]] = []
+        for errors, a, b in sorted(found):
+            at = bisect(taken, (a, b, errors))
+            if (at == 0 or taken[at - 1][1] <= a) and (at == len(taken) or b <= taken[at][0]):
+                taken.insert(at, (a, b, errors))
+        return taken
 
 
 SCAN = ("n_words long, places array<struct<word:long,label:string>>, "

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,44 @@ def test_license_notices_exact_and_with_errors(docs_of, odd_texts):
     assert texts[4].encode()[span.start : span.end].decode() == "undr the MIT License" and span.errors == 1
 
 
+def changes(a, b):
+    """Characters to change, add or drop to make one text the other."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_license_notices_where_they_stand():
+    draw = random.Random(6)
+    scanner = licenses.Scanner(licenses.PHRASES, licenses.NOTICES)
+    for notice in scanner.notices:
+        text, planted = "", []
+        for _ in range(12):  # made-up typing errors, in the middle of words so that the ends are certain
+            phrase = list(notice.phrase)
+            for at in draw.sample([i for i in range(2, len(phrase) - 2) if " " not in phrase[i - 1 : i + 2]], draw.randint(0, notice.errors)):
+                phrase[at] = draw.choice(["", "字", phrase[at] + "q", "é"])
+            phrase = "".join(phrase).replace(" ", draw.choice([" ", " " * 80, ",\n\t# ", "-"]))
+            text += draw.choice(["", "Word ", "é. ", "license "])
+            planted.append((len(text.encode()), len((text + phrase).encode())))
+            text += phrase + draw.choice([". ", " / "])
+        found = [x for x in scanner.scan(pa.array(["", text, "mit"], pa.large_string()))[1][2] if x[0] == notice.label]
+        spans = {(a, b): errors for _, a, b, errors in found}
+        for a, b in planted:
+            words = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode()[a:b].decode().lower()))
+            assert spans[a, b] == changes(words, notice.phrase)
+
+
+@pytest.mark.parametrize("text, label, count", [
+    ("gnu general" + " " * 80 + "public license", "gpl", 1), ("All rights reserved. All rights reserved.", "all-rights-reserved", 2),
+    ("undr the mit license under the mit license", "mit", 2), ("license " * 130_000, "gpl", 0)])
+def test_license_notices_repeated_and_spread(text, label, count):
+    scanner = licenses.Scanner(licenses.PHRASES, licenses.NOTICES)
+    assert [x[0] for x in scanner.scan(pa.array([text], pa.large_string()))[0][2]].count(label) == count
+
+
 def test_every_notice_is_found_with_its_allowed_errors():
     for notice in licenses.notices(licenses.NOTICES):
         assert len(notice.seeds) == notice.errors + 1 and min(map(len, notice.seeds)) >= 3
