@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.functions.vectors import combine
-from lexispark.operators.neighbours import nearest
+from lexispark.operators.neighbours import PLACES, nearest
 
 RELATION_SIGNS = (1, -1, 1)  # word1 - word2 + word3
 ANALOGY_SIGNS = (-1, 1, 1)  # word2 + word3 - word1
@@ -140,7 +140,7 @@ def analogy(vectors: DataFrame, triples: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_graph(vectors: DataFrame, k: int = 10) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, k: int = 10, places: int = PLACES) -> DataFrame:
     """Exact k nearest other words of every word: ``word, rank, neighbour, similarity``."""
     vecs = _vectors(vectors)
     queries = vecs.select(
@@ -148,7 +148,7 @@ def neighbour_graph(vectors: DataFrame, k: int = 10) -> DataFrame:
         F.col("vector").alias("query_vector"),
         F.array(F.col("word")).alias("_exclude"),
     )
-    return nearest(queries, vecs, k=k, key="_qword", exclude="_exclude").select(
+    return nearest(queries, vecs, k=k, key="_qword", exclude="_exclude", places=places).select(
         F.col("_qword").alias("word"), "rank", F.col("word").alias("neighbour"), "similarity"
     )
 

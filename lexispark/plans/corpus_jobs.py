@@ -11,11 +11,14 @@ from lexispark.functions import text as tf
 from lexispark.operators import corpus
 from lexispark.operators import model as mo
 from lexispark.operators import text as text_ops
+from lexispark.operators.coverage import choose_pages
+from lexispark.operators.importance import page_importance as importance_of
 from lexispark.operators.neighbours import nearest
+from lexispark.operators.ordering import with_position
 from lexispark.operators.search_index import SearchIndex
 from lexispark.operators.store import DocumentHistory, DocumentStore
 from lexispark.operators.vector_index import VectorIndex
-from lexispark.session import fresh_dir
+from lexispark.session import fresh_dir, spread
 from lexispark.sources import files
 from lexispark.sources.buckets import BUCKET, BucketTables
 from lexispark.sources.tables import read_table
@@ -264,3 +267,33 @@ def crawl_in_sessions(spark: SparkSession, data_dir: str, state_dir: str | None
     visits = corpus.crawl_in_sessions(spark, _pages(spark, data_dir), _seeds(spark, data_dir),
                                       state_dir or fresh_dir(spark, "crawl-sessions"))
     return visits.select("crawl_order", "session", "page_key", "depth")
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every page by that of the pages that link to it, to choose seeds for a crawl."""
+    pages = _pages(spark, data_dir).select("page_key", "links")
+    return importance_of(spark, pages, fresh_dir(spark, "importance"))
+
+
+def plan_next_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pages to crawl next, each answering the most query lines that the model cannot answer yet.
+
+    A line is open if the model lacks its word, and a page answers it by holding that
+    word. Beside the result, ``seeds`` under ``out_dir`` lists the pages as the crawl
+    reads its seeds, and ``words_on_no_page`` the open words that stay open.
+    """
+    out = out_dir or fresh_dir(spark, "crawl-plan")
+    asked = read_table(spark, data_dir, "query_file_lines").where(F.col("word").isNotNull())
+    asked.groupBy("word").agg(F.count(F.lit(1)).alias("lines")).join(
+        read_table(spark, data_dir, "model_vectors").select("word"), "word", "left_anti").write.parquet(f"{out}/open_words")
+    open_words = spark.read.parquet(f"{out}/open_words")
+    pages = spread(_pages(spark, data_dir).select("page_key", "content"))
+    words = pages.select("page_key", F.explode(F.array_distinct(tf.tokens("content"))).alias("word"))
+    chosen = choose_pages(spark, words.join(open_words, "word"), f"{out}/rounds")
+    held = spark.read.parquet(f"{out}/rounds/open=0").select("word")
+    open_words.join(held, "word", "left_anti").write.parquet(f"{out}/words_on_no_page")
+    with_position(chosen, [F.desc("answered_lines"), "page_key"], "pick").write.parquet(f"{out}/pages")
+    plan = spark.read.parquet(f"{out}/pages")
+    plan.select(F.col("pick").alias("seed_pos"), F.col("page_key").alias("seed"), F.lit("link").alias("kind")).orderBy(
+        "seed_pos").write.parquet(f"{out}/seeds")
+    return plan.select(F.col("pick").cast("int").alias("pick"), "page_key", "answered_lines", "answered_words")

@@ -13,6 +13,7 @@ from lexispark.operators import corpus
 from lexispark.operators import model as mo
 from lexispark.operators import similarity as sim
 from lexispark.operators import text as text_ops
+from lexispark.operators.phrases import find_phrases, join_phrases
 from lexispark.operators.recording import recorded_run, recorded_tables
 from lexispark.session import fresh_dir, spread
 from lexispark.sources import files
@@ -205,3 +206,54 @@ def record_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "w2v-recorded")
     train_and_publish(spark, corpus_sentences(spark, data_dir), out)
     return recorded_tables(spark, f"{out}/run")
+
+
+def train_with_phrases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word vectors of a corpus in which fixed phrases, such as full names, are one word each.
+
+    The list of phrases, the joined sentences, the model and its word table are written
+    under ``out_dir``. Returns ``word, count, vector``; a phrase is ``first_second``.
+    """
+    out = out_dir or fresh_dir(spark, "w2v-phrases")
+    lines = spread(read_table(spark, data_dir, "corpus_lines").select("line_id", "text"))
+    lines.select("line_id", tf.tokens("text").alias("words")).write.parquet(f"{out}/tokens")
+    tokens = spark.read.parquet(f"{out}/tokens")
+    find_phrases(tokens).write.parquet(f"{out}/phrases")
+    join_phrases(tokens, spark.read.parquet(f"{out}/phrases"), "line_id").write.parquet(f"{out}/sentences")
+    sentences = spark.read.parquet(f"{out}/sentences").select("words")
+    words = train_and_publish(spark, sentences, out)
+    return text_ops.vocabulary(sentences).join(words, "word").select("word", "count", "vector")
+
+
+def compare_wiki_and_news_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10,
+                                min_count: int = 5) -> DataFrame:
+    """Words that wiki and news documents both use, with their nearest words in a model of each.
+
+    The newest write of each title slug counts, for its own source. Both models are
+    saved under ``out_dir``. Few shared neighbours mean that the two use a word
+    differently. Without any common word nothing is trained and the result is empty.
+    """
+    out = out_dir or fresh_dir(spark, "usage")
+    writes = read_table(spark, data_dir, "doc_writes")
+    newest = corpus.stored_documents(writes).select("write_seq")
+    lines = text_ops.to_lines(writes.join(newest, "write_seq", "left_semi").where(F.col("source").isin("wiki", "news"))
+                              .select(F.struct("source", "write_seq").alias("document"), "text"), "document")
+    lines.select("document.source", tf.tokens("text").alias("words")).write.partitionBy("source").parquet(f"{out}/sentences")
+    sentences = spark.read.schema("words array<string>, source string").parquet(f"{out}/sentences")
+    sources = {name: sentences.where(F.col("source") == name).select("words") for name in ("wiki", "news")}
+    counts = [text_ops.vocabulary(rows, min_count=min_count).withColumnRenamed("count", f"{name}_count")
+              for name, rows in sources.items()]
+    counts[0].join(counts[1], "word").write.parquet(f"{out}/common")
+    result = common = spark.read.parquet(f"{out}/common")
+    for name, rows in sources.items():
+        if common.isEmpty():
+            near = common.select("word", F.array("word").alias(f"{name}_neighbours"))
+        else:
+            words = train_and_publish(spark, rows, f"{out}/{name}", min_count=min_count)
+            graph = sim.neighbour_graph(words.join(common, "word", "left_semi"), k=k, places=12)
+            ranked = F.sort_array(F.collect_list(F.struct("rank", "neighbour")))
+            near = graph.groupBy("word").agg(ranked["neighbour"].alias(f"{name}_neighbours"))
+        result = result.join(near, "word", "left")
+    wiki, news = (F.coalesce(f"{name}_neighbours", F.array().cast("array<string>")) for name in sources)
+    return result.select("word", "wiki_count", "news_count", F.size(F.array_intersect(wiki, news)).alias("shared_neighbours"),
+                         wiki.alias("wiki_neighbours"), news.alias("news_neighbours"))
