@@ -3,7 +3,9 @@
 Vectors of unit length are dealt into lists by their nearest centre, and what separates
 them from it is product-quantised: each stretch of a few components becomes the number of
 the closest of 256 patterns. A search scores these codes, a quarter of a byte a component,
-in the lists nearest to each query, and computes true cosines for the best of them only.
+in the lists around each query's own, and computes true cosines for the best of them only.
+Queries of neighbouring lists are answered together, so that a vector is sent once to all
+of them and only final answers leave a task.
 
 Centres and patterns come from a bounded sample of the first vectors. Later vectors and
 all queries use them as they are.
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +31,10 @@ PATTERNS = 256
 #: Components that share one code.
 STRETCH = 4
 MOST_LISTS = 4096
-#: Codes, and queries, that meet in one task.
-BLOCK = 16_384
+#: Queries, and stored vectors, that meet in one task.
+QUERIES, ROWS = 32_768, 131_072
+#: Scores held at once.
+CELLS = 1 << 22
 MODEL = "part int, centres binary"
 
 
@@ -133,67 +138,111 @@ class VectorIndex:
         centres, patterns = self.model()
         probes = min(len(centres), probes or int(np.ceil(3 * len(centres) ** 0.5)))
         keep, staged = k * checked + skip_own, fresh_dir(self.spark, "queries")
-        queries.filter(F.col("vector").isNotNull()).select(F.col("key").cast("string"), as_double("vector").alias("vector")).write.parquet(staged)
-        asked = self.spark.read.parquet(staged)
+        around = np.argsort(((centres**2).sum(axis=1) - 2 * centres @ centres.T), axis=1)[:, :probes]
 
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    rows = _matrix(batch.column(1))
-                    near = np.argsort((centres**2).sum(axis=1) - 2 * rows @ centres.T, axis=1)[:, :probes]
-                    at = np.repeat(np.arange(len(rows)), probes)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(at)), pa.array([r.tobytes() for r in rows], pa.binary()).take(pa.array(at)),
-                         pa.array(near.ravel(), pa.int32())], ["key", "unit", "list"])
+                        [batch.column(0), _packed(batch.column(1)), pa.array(_closest(_matrix(batch.column(1)), centres), pa.int32())],
+                        ["key", "vector", "home"])
 
-        def score(left: pa.Table, right: pa.Table) -> pa.Table:
-            names = ["key", "found", "score"]
-            if not len(left) or not len(right):
-                return pa.table([pa.array([], pa.string()), pa.array([], pa.string()), pa.array([], pa.float32())], names)
-            units = np.frombuffer(b"".join(left["unit"].to_pylist()), np.float32).reshape(len(left), -1)
-            codes = np.frombuffer(b"".join(right["code"].to_pylist()), np.uint8).reshape(len(right), -1)
-            near = np.concatenate([p[codes[:, i]] for i, p in enumerate(patterns)], axis=1) + centres[left["list"][0].as_py()]
-            out, most = [], min(keep, len(right))
-            for start in range(0, len(units), 1024):
-                scores = units[start : start + 1024] @ near.T
-                best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-                at = np.repeat(np.arange(start, start + len(scores)), most)
-                out.append((at, best.ravel(), np.take_along_axis(scores, best, axis=1).ravel()))
-            at, best, scores = (np.concatenate(x) for x in zip(*out))
-            return pa.table([left["key"].take(pa.array(at)), right["found"].take(pa.array(best)), pa.array(scores)], names)
-
-        codes = self.tables.read("codes", "key string, code binary, list int").withColumnRenamed("key", "found")
-        probed = asked.mapInArrow(probe, "key string, unit binary, list int")
-        # one row per list: into how many parts its codes, and the queries that reach it, are dealt
-        parts = (codes.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("rows"))
-                 .join(probed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("asked")), "list"))
-        path = fresh_dir(self.spark, "list-parts")
-        parts.write.parquet(path)
-        parts = F.broadcast(self.spark.read.parquet(path))
-
-        def deal(table: DataFrame, key: str, own: str, other: str):
-            return (table.join(parts, "list").withColumn(f"{own}_part", F.pmod(F.xxhash64(key), F.col(own)))
+        (queries.filter(F.col("vector").isNotNull()).select(F.col("key").cast("string"), as_double("vector").alias("vector"))
+         .mapInArrow(place, "key string, vector binary, home int").write.parquet(staged))
+        asked = self.spark.read.parquet(staged)
+        # one row per list: queries whose nearest centre it has, and vectors in it
+        sizes = np.zeros(len(centres), dtype=np.int64)
+        for row in asked.groupBy("home").count().collect():
+            sizes[row["home"]] = row["count"]
+        codes = self.tables.read("codes", "key string, code binary, list int")
+        held = np.zeros(len(centres), dtype=np.int64)
+        for row in codes.groupBy("list").count().collect():
+            held[row["list"]] = row["count"]
+        blocks = _query_blocks(centres, sizes)
+        wanted = [np.unique(around[blocks == b]) for b in range(blocks.max() + 1)]
+        deals = [(b, max(1, -(-int(sizes[blocks == b].sum()) // QUERIES)), max(1, -(-int(held[lists].sum()) // ROWS)))
+                 for b, lists in enumerate(wanted)]
+        deals = F.broadcast(self.spark.createDataFrame(deals, "block int, asked long, rows long"))
+        homes = F.broadcast(self.spark.createDataFrame([(h, int(b)) for h, b in enumerate(blocks)], "home int, block int"))
+        reached = F.broadcast(self.spark.createDataFrame(
+            pd.DataFrame({"list": np.concatenate(wanted), "block": np.repeat(np.arange(len(wanted)), [len(x) for x in wanted])}),
+            "list int, block int"))
+
+        def deal(table: DataFrame, own: str, other: str):
+            return (table.join(deals, "block").withColumn(f"{own}_part", F.pmod(F.xxhash64("key"), F.col(own)))
                     .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-                    .drop("rows", "asked").groupBy("list", "rows_part", "asked_part"))
-
-        near = deal(probed, "key", "asked", "rows").cogroup(deal(codes, "found", "rows", "asked")).applyInArrow(
-            score, "key string, found string, score float")
-        best = Window.partitionBy("key").orderBy(F.desc("score"), "found")
-        near = near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= keep)
-        if skip_own:
-            near = near.filter(F.col("found") != F.col("key"))
-
-        @F.arrow_udf("similarity double, place long")
-        def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-            a, b = (np.stack(x.to_numpy(zero_copy_only=False)) if len(x) else np.zeros((0, 1)) for x in (left, right))
-            length = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
-            found = np.divide((a * b).sum(axis=1), length, out=np.zeros(len(a)), where=length > 0)
-            return pa.StructArray.from_arrays([pa.array(found), pa.array(rounded_key(found))], ["similarity", "place"])
-
-        stored = self.tables.read("vectors", "key string, vector array<double>")
-        exact = (near.select("key", "found").join(asked, "key")
-                 .join(stored.select(F.col("key").alias("found"), F.col("vector").alias("other")), "found")
-                 .select("key", "found", cosine("vector", "other").alias("c")))
-        order = Window.partitionBy("key").orderBy(F.desc("c.place"), "found")
-        return (exact.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-                .select("key", "rank", "found", "c.similarity"))
+                    .drop("rows", "asked").groupBy("block", "rows_part", "asked_part"))
+
+        def score(left: pa.Table, right: pa.Table) -> pa.Table:
+            found = []
+            if len(left) and len(right):
+                right = right.sort_by("key")
+                lists = right["list"].to_numpy()
+                codes, vectors = _unpacked(right["code"], np.uint8), _unpacked(right["vector"], np.float64)
+                asked, home = _unpacked(left["vector"], np.float64), left["home"].to_numpy()
+                own = pc.fill_null(pc.index_in(left["key"], value_set=right["key"]), -1).to_numpy() if skip_own else None
+                length = np.linalg.norm(vectors, axis=1)
+                for h in np.unique(home):
+                    rows = np.flatnonzero(np.isin(lists, around[h]))
+                    if not len(rows):
+                        continue
+                    near = np.concatenate([p[codes[rows, i]] for i, p in enumerate(patterns)], axis=1) + centres[lists[rows]]
+                    here = np.flatnonzero(home == h)
+                    for at in np.array_split(here, -(-len(here) * len(rows) // CELLS)):
+                        if len(at):
+                            found.append(_best(at, asked[at], near, rows, vectors, length, own, keep, k))
+            at, to, similarity = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+            return pa.table({"key": left["key"].take(pa.array(at)), "found": right["key"].take(pa.array(to)),
+                             "similarity": similarity, "place": rounded_key(similarity)})
+
+        stored = codes.join(self.tables.read("vectors", "key string, vector array<double>"), "key").mapInArrow(
+            _pack_vectors, "key string, code binary, list int, vector binary")
+        best = (deal(asked.join(homes, "home"), "asked", "rows").cogroup(deal(stored.join(reached, "list"), "rows", "asked"))
+                .applyInArrow(score, "key string, found string, similarity double, place long"))
+        order = Window.partitionBy("key").orderBy(F.desc("place"), "found")
+        return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+                .select("key", "rank", "found", "similarity"))
+
+
+def _packed(column: pa.Array) -> pa.Array:
+    return pa.array([np.asarray(v, np.float64).tobytes() for v in column.to_numpy(zero_copy_only=False)], pa.binary())
+
+
+def _pack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], _packed(batch.column(3))], ["key", "code", "list", "vector"])
+
+
+def _unpacked(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _query_blocks(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The block of each list's queries: neighbouring lists share one until it has enough queries."""
+    blocks, left = np.zeros(len(centres), dtype=np.int64), np.ones(len(centres), dtype=bool)
+    at, block, filled = 0, 0, 0
+    for _ in range(len(centres)):
+        if filled and filled + sizes[at] > QUERIES:
+            block, filled = block + 1, 0
+        blocks[at], filled, left[at] = block, filled + sizes[at], False
+        at = int(np.where(left, ((centres - centres[at]) ** 2).sum(axis=1), np.inf).argmin())
+    return blocks
+
+
+def _best(at, asked, near, rows, vectors, length, own, keep: int, k: int):
+    """The best ``k`` of ``rows`` by true cosine, among the ``keep`` best by their codes, for the queries ``at``."""
+    size = np.linalg.norm(asked, axis=1)
+    unit = np.divide(asked, size[:, None], out=np.zeros_like(asked), where=size[:, None] > 0).astype(np.float32)
+    most = min(keep, len(rows))
+    to = rows[np.argpartition(-(unit @ near.T), most - 1, axis=1)[:, :most]]
+    to.sort(axis=1)  # rows are in the order of their keys
+    scale = size[:, None] * length[to]
+    dots = np.stack([vectors[t] @ a for t, a in zip(to, asked)])
+    similarity = np.divide(dots, scale, out=np.zeros_like(dots), where=scale > 0)
+    worth = rounded_key(similarity)
+    if own is not None:
+        worth[to == own[at][:, None]] = np.iinfo(np.int64).min
+    first = np.argsort(-worth.astype(np.float64), axis=1, kind="stable")[:, :k]
+    kept = np.take_along_axis(worth, first, axis=1) != np.iinfo(np.int64).min
+    return (np.repeat(at, first.shape[1])[kept.ravel()], np.take_along_axis(to, first, axis=1)[kept],
+            np.take_along_axis(similarity, first, axis=1)[kept])

@@ -46,3 +46,23 @@ def test_related_documents(spark, mid_dir):
     place = {k: i for i, k in enumerate(vectors["key"])}
     assert len(found) == 10 * len(vectors)
     assert (found["similarity"].round(6) >= found["slug"].map(place).map(least.__getitem__)).mean() >= 0.9
+
+
+def test_a_search_moves_little_more_than_the_vectors(spark):
+    random = np.random.default_rng(1)
+    rows = random.normal(size=(4000, 30)) + 4 * random.normal(size=(20, 30))[random.integers(0, 20, 4000)]
+    table = spark.createDataFrame([(f"k{i:05}", r.tolist()) for i, r in enumerate(rows)], "key string, vector array<double>")
+    index = VectorIndex(spark, fresh_dir(spark, "index"))
+    index.train(table)
+    index.add(table)
+    sc = spark.sparkContext
+    sc.setJobGroup("index-search", "search")
+    try:
+        assert index.search(table, skip_own=True).count() == 40_000
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    context, tracker = sc._jsc.sc(), sc.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {s for job in tracker.getJobIdsForGroup("index-search") for s in tracker.getJobInfo(job).stageIds}
+    moved = sum(context.statusStore().lastStageAttempt(s).shuffleWriteBytes() for s in stages)
+    assert moved < 10 * rows.nbytes
