@@ -3,7 +3,7 @@
 Vectors of unit length are dealt into lists by their nearest centre, and what separates
 them from it is product-quantised: each stretch of a few components becomes the number of
 the closest of 256 patterns. A search scores these codes, a quarter of a byte a component,
-in the lists around each query's own, and computes true cosines for the best of them only.
+in the lists nearest to each query, and computes true cosines for the best of them only.
 Queries of neighbouring lists are answered together, so that a vector is sent once to all
 of them and only final answers leave a task.
 
@@ -63,7 +63,11 @@ def _stretches(dimension: int) -> list[slice]:
 
 def _matrix(column) -> np.ndarray:
     """Rows of unit length; zero vectors stay zero."""
-    rows = np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float32) if len(column) else np.zeros((0, 1), np.float32)
+    return _unit(np.stack(column.to_numpy(zero_copy_only=False))) if len(column) else np.zeros((0, 1), np.float32)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float32)
     length = np.linalg.norm(rows, axis=1, keepdims=True)
     return np.divide(rows, length, out=np.zeros_like(rows), where=length > 0)
 
@@ -138,7 +142,9 @@ class VectorIndex:
         centres, patterns = self.model()
         probes = min(len(centres), probes or int(np.ceil(3 * len(centres) ** 0.5)))
         keep, staged = k * checked + skip_own, fresh_dir(self.spark, "queries")
-        around = np.argsort(((centres**2).sum(axis=1) - 2 * centres @ centres.T), axis=1)[:, :probes]
+
+        def nearest_lists(units: np.ndarray) -> np.ndarray:
+            return np.argsort((centres**2).sum(axis=1) - 2 * units @ centres.T, axis=1)[:, :probes]
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -150,23 +156,32 @@ class VectorIndex:
         (queries.filter(F.col("vector").isNotNull()).select(F.col("key").cast("string"), as_double("vector").alias("vector"))
          .mapInArrow(place, "key string, vector binary, home int").write.parquet(staged))
         asked = self.spark.read.parquet(staged)
-        # one row per list: queries whose nearest centre it has, and vectors in it
+        # one row per list: the queries whose nearest centre it has
         sizes = np.zeros(len(centres), dtype=np.int64)
         for row in asked.groupBy("home").count().collect():
             sizes[row["home"]] = row["count"]
         codes = self.tables.read("codes", "key string, code binary, list int")
-        held = np.zeros(len(centres), dtype=np.int64)
-        for row in codes.groupBy("list").count().collect():
-            held[row["list"]] = row["count"]
         blocks = _query_blocks(centres, sizes)
-        wanted = [np.unique(around[blocks == b]) for b in range(blocks.max() + 1)]
-        deals = [(b, max(1, -(-int(sizes[blocks == b].sum()) // QUERIES)), max(1, -(-int(held[lists].sum()) // ROWS)))
-                 for b, lists in enumerate(wanted)]
+
+        def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = np.zeros((blocks.max() + 1, len(centres)), dtype=bool)
+            for batch in batches:
+                if len(batch):
+                    units = _unit(_unpacked(batch.column(0), np.float64))
+                    seen[blocks[batch.column(1).to_numpy()][:, None], nearest_lists(units)] = True
+            block, found = np.nonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(block, pa.int32())], ["list", "block"])
+
+        # at most one row per block and list
+        path = fresh_dir(self.spark, "reached")
+        asked.select("vector", "home").mapInArrow(reach, "list int, block int").distinct().write.parquet(path)
+        reached = self.spark.read.parquet(path)
+        rows_of = np.zeros(blocks.max() + 1, dtype=np.int64)
+        for row in (reached.join(codes.groupBy("list").count(), "list").groupBy("block").agg(F.sum("count").alias("rows")).collect()):
+            rows_of[row["block"]] = row["rows"]
+        deals = [(b, max(1, -(-int(sizes[blocks == b].sum()) // QUERIES)), max(1, -(-int(n) // ROWS))) for b, n in enumerate(rows_of)]
         deals = F.broadcast(self.spark.createDataFrame(deals, "block int, asked long, rows long"))
         homes = F.broadcast(self.spark.createDataFrame([(h, int(b)) for h, b in enumerate(blocks)], "home int, block int"))
-        reached = F.broadcast(self.spark.createDataFrame(
-            pd.DataFrame({"list": np.concatenate(wanted), "block": np.repeat(np.arange(len(wanted)), [len(x) for x in wanted])}),
-            "list int, block int"))
 
         def deal(table: DataFrame, own: str, other: str):
             return (table.join(deals, "block").withColumn(f"{own}_part", F.pmod(F.xxhash64("key"), F.col(own)))
@@ -183,21 +198,26 @@ class VectorIndex:
                 own = pc.fill_null(pc.index_in(left["key"], value_set=right["key"]), -1).to_numpy() if skip_own else None
                 length = np.linalg.norm(vectors, axis=1)
                 for h in np.unique(home):
-                    rows = np.flatnonzero(np.isin(lists, around[h]))
+                    here = np.flatnonzero(home == h)
+                    units = _unit(asked[here])
+                    open_lists = np.zeros((len(here), len(centres)), dtype=bool)
+                    np.put_along_axis(open_lists, nearest_lists(units), True, axis=1)
+                    rows = np.flatnonzero(open_lists.any(axis=0)[lists])
                     if not len(rows):
                         continue
                     near = np.concatenate([p[codes[rows, i]] for i, p in enumerate(patterns)], axis=1) + centres[lists[rows]]
-                    here = np.flatnonzero(home == h)
-                    for at in np.array_split(here, -(-len(here) * len(rows) // CELLS)):
-                        if len(at):
-                            found.append(_best(at, asked[at], near, rows, vectors, length, own, keep, k))
+                    for part in np.array_split(np.arange(len(here)), -(-len(here) * len(rows) // CELLS)):
+                        if len(part):
+                            scores = np.where(open_lists[part][:, lists[rows]], units[part] @ near.T, -np.inf)
+                            at = here[part]
+                            found.append(_best(at, asked[at], scores, rows, vectors, length, own, keep, k))
             at, to, similarity = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
             return pa.table({"key": left["key"].take(pa.array(at)), "found": right["key"].take(pa.array(to)),
                              "similarity": similarity, "place": rounded_key(similarity)})
 
         stored = codes.join(self.tables.read("vectors", "key string, vector array<double>"), "key").mapInArrow(
             _pack_vectors, "key string, code binary, list int, vector binary")
-        best = (deal(asked.join(homes, "home"), "asked", "rows").cogroup(deal(stored.join(reached, "list"), "rows", "asked"))
+        best = (deal(asked.join(homes, "home"), "asked", "rows").cogroup(deal(stored.join(F.broadcast(reached), "list"), "rows", "asked"))
                 .applyInArrow(score, "key string, found string, similarity double, place long"))
         order = Window.partitionBy("key").orderBy(F.desc("place"), "found")
         return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -229,17 +249,17 @@ def _query_blocks(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return blocks
 
 
-def _best(at, asked, near, rows, vectors, length, own, keep: int, k: int):
-    """The best ``k`` of ``rows`` by true cosine, among the ``keep`` best by their codes, for the queries ``at``."""
+def _best(at, asked, scores, rows, vectors, length, own, keep: int, k: int):
+    """The best ``k`` of ``rows`` by true cosine, among the ``keep`` best ``scores``, for the queries ``at``."""
     size = np.linalg.norm(asked, axis=1)
-    unit = np.divide(asked, size[:, None], out=np.zeros_like(asked), where=size[:, None] > 0).astype(np.float32)
     most = min(keep, len(rows))
-    to = rows[np.argpartition(-(unit @ near.T), most - 1, axis=1)[:, :most]]
-    to.sort(axis=1)  # rows are in the order of their keys
+    best = np.sort(np.argpartition(-scores, most - 1, axis=1)[:, :most], axis=1)  # rows are in the order of their keys
+    to = rows[best]
     scale = size[:, None] * length[to]
     dots = np.stack([vectors[t] @ a for t, a in zip(to, asked)])
     similarity = np.divide(dots, scale, out=np.zeros_like(dots), where=scale > 0)
     worth = rounded_key(similarity)
+    worth[np.isneginf(np.take_along_axis(scores, best, axis=1))] = np.iinfo(np.int64).min
     if own is not None:
         worth[to == own[at][:, None]] = np.iinfo(np.int64).min
     first = np.argsort(-worth.astype(np.float64), axis=1, kind="stable")[:, :k]
