@@ -144,3 +144,18 @@ def test_block_counts_replicate_large_tables_only_as_needed():
 def test_preview_lists_first_words_with_dimensions(spark, toy):
     got = [(r.word, r.dimension) for r in sim.preview_vectors(toy, n=3).collect()]
     assert got == [("king", 3), ("man", 3), ("prince", 3)]
+
+
+def test_memory_of_a_search_stays_small():
+    import tracemalloc
+
+    from lexispark.operators.neighbours import top_k_block
+
+    random = np.random.default_rng(2)
+    queries, words = random.normal(size=(600, 8)), random.normal(size=(40_000, 8))
+    tracemalloc.start()
+    found = list(top_k_block(queries, None, words, k=10))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(part[0]) for part in found) == 6000
+    assert peak < 150e6
