@@ -82,7 +82,7 @@ def word_vectors(model: Word2VecModel) -> DataFrame:
 
 
 def embed_texts(tokens: DataFrame, vectors: DataFrame, key: str, words: str = "words",
-                dimension: int | None = None, block_tokens: int = 250_000) -> DataFrame:
+                dimension: int | None = None, block_tokens: int = 1_000_000) -> DataFrame:
     """Mean word vector of each row, as the model's line transform defines it.
 
     Sum, in double, the vectors of every token occurrence that is in the table,
@@ -100,7 +100,7 @@ def embed_texts(tokens: DataFrame, vectors: DataFrame, key: str, words: str = "w
     rows = tokens.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_block"), F.col(key).alias("_key"),
                          F.col(words).alias("_words"))
     known = vectors.where(F.col("vector").isNotNull()).select(
-        F.col("word").alias("_word"), F.col("vector").cast("array<double>").alias("_vector"))
+        F.col("word").alias("_word"), F.col("vector").alias("_vector"))
     used = rows.select(F.col("_block").alias("_in"), F.explode("_words").alias("_word")).distinct().join(known, "_word")
     key_type = tokens.schema[key].dataType.simpleString()
     return (
@@ -130,7 +130,7 @@ def _mean_vectors(dimension: int, step: int = 20_000):
             for a in range(0, len(at), step):
                 part = row[a : a + step]
                 starts = np.flatnonzero(np.diff(part, prepend=-1))
-                sums[part[starts]] += np.add.reduceat(vectors[at[a : a + step]], starts)
+                sums[part[starts]] += np.add.reduceat(vectors[at[a : a + step]].astype(np.float64), starts)
         means = sums / np.maximum(counts, 1)[:, None]
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * dimension
         return pa.table({"_key": rows["_key"], "embedding": pa.ListArray.from_arrays(offsets, means.reshape(-1))})
