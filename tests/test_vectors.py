@@ -159,3 +159,24 @@ def test_memory_of_a_search_stays_small():
     tracemalloc.stop()
     assert sum(len(part[0]) for part in found) == 6000
     assert peak < 150e6
+
+
+def test_only_words_that_may_be_among_the_best_are_ranked():
+    import tracemalloc
+
+    from lexispark.operators.neighbours import top_k_block
+
+    random = np.random.default_rng(8)
+    words = random.integers(-2, 3, size=(40_000, 4)).astype(float)  # many equal similarities
+    queries = words[:400] + 0.5
+    excluded = np.repeat(np.arange(400), 2), random.integers(0, 40_000, 800)
+    tracemalloc.start()
+    found = [np.concatenate(part) for part in zip(*top_k_block(queries, excluded, words, k=10))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    keys = nb.rounded_key(nb.cosine_matrix(queries[:40], words))
+    for row in range(40):
+        left_out = set(excluded[1][excluded[0] == row].tolist())
+        best = [j for j in np.argsort(-keys[row], kind="stable")[:60].tolist() if j not in left_out][:10]
+        assert found[1][found[0] == row].tolist() == best
