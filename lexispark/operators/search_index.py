@@ -128,11 +128,17 @@ def _score_block(days: np.ndarray, pages: np.ndarray, mean: np.ndarray, k: int):
                         start += len(r)
                 total[added[held][:, None] > days] = 0
                 rounded = np.floor(total * 1e6 + 0.5).astype(np.int64)
-                for j, day in enumerate(days):
-                    order = np.argsort(-rounded[:, j], kind="stable")[:k]  # keys are in order, so ties are settled
-                    order = order[total[order, j] > 0]
-                    found.append(pd.DataFrame({"day": day, "seed_pos": seed_pos, "page_key": keys[held[order]], "added": added[held[order]],
-                                               "score": total[order, j], "place": rounded[order, j]}))
-        return pd.concat(found)[names] if found else pd.DataFrame(columns=names)
+                # only pages that reach the k-th best score of a day are ranked
+                least = np.partition(rounded, len(held) - k, axis=0)[len(held) - k] if len(held) > k else np.zeros(len(days))
+                row, day = np.nonzero((rounded >= least) & (total > 0))
+                order = np.lexsort((row, -rounded[row, day], day))  # keys are in order, so ties are settled
+                row, day = row[order], day[order]
+                best = np.arange(len(day)) - np.searchsorted(day, day) < k
+                row, day = row[best], day[best]
+                found.append((days[day], np.full(len(day), seed_pos), held[row], total[row, day], rounded[row, day]))
+        if not found:
+            return pd.DataFrame(columns=names)
+        day, seed_pos, at, total, place = map(np.concatenate, zip(*found))
+        return pd.DataFrame({"day": day, "seed_pos": seed_pos, "page_key": keys[at], "added": added[at], "score": total, "place": place})[names]
 
     return score

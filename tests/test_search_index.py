@@ -1,8 +1,10 @@
 """The stored search index: growing by the day, repeated days, and scores of an index built anew."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from lexispark.operators import corpus
+from lexispark.operators import corpus, search_index
 from lexispark.operators.search_index import SearchIndex
 from lexispark.plans import corpus_jobs
 from lexispark.session import fresh_dir
@@ -38,3 +40,26 @@ def test_empty_index_and_unknown_words(spark):
     assert index.search(phrases).count() == 0
     index.add(spark.createDataFrame([("p", "other text"), ("q", "")], "page_key string, text string"), F.lit("2026-01-05").cast("date"))
     assert index.search(phrases).count() == 0
+
+
+def test_pages_of_all_days_are_ranked_at_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    days, held = np.arange(100, 130), [{"day": 100, "n": 40}, {"day": 110, "n": 60}]
+    # few different scores, so that keys settle most ranks
+    postings = pd.DataFrame({"token": "word", "page_key": [f"p{i:03}" for i in range(100)], "day": np.repeat([100, 110], [40, 60]),
+                             "times": rng.integers(1, 4, 100), "length": 10})
+    terms = pd.DataFrame({"seed_pos": [1, 2], "token": "word", "held": [held, held]})
+    score = search_index._score_block(days, np.full(30, 500.0), np.full(30, 10.0), 5)
+    made, frame = [], pd.DataFrame
+
+    def counted(*args, **kwargs):
+        made.append(1)
+        return frame(*args, **kwargs)
+
+    monkeypatch.setattr(search_index.pd, "DataFrame", counted)
+    found = score(terms, postings)
+    assert len(made) == 1
+    for (day, _), rows_of_day in found.groupby(["day", "seed_pos"]):
+        known = postings[postings["day"] <= day].sort_values(["times", "page_key"], ascending=[False, True])
+        assert rows_of_day["page_key"].tolist() == known["page_key"].tolist()[:5]
+    assert len(found) == 2 * 30 * 5
