@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 
@@ -30,6 +31,30 @@ def test_pairs_of_all_batches_are_those_of_the_text():
     assert len(got) == len(expected) and set(got) == expected
 
 
+def test_steps_hold_every_pair_once_and_rare_words_take_one_step():
+    rng = np.random.default_rng(4)
+    words, near = rng.integers(0, 50, 9000) // 7 * 7, rng.integers(0, 50, 9000)
+    words[:3] = 5
+    step_word, step, other, times = skipgram.word_steps(words, near, 50, rng)
+    got = np.zeros((50, 50), int)
+    np.add.at(got, (step_word[step], other), times)
+    expected = np.zeros((50, 50), int)
+    np.add.at(expected, (words, near), 1)
+    assert (got == expected).all()
+    assert np.bincount(step, times).max() == skipgram.STEP_PAIRS
+    assert np.bincount(step_word).tolist() == (-(-np.bincount(words) // skipgram.STEP_PAIRS)).tolist()
+
+
+def test_a_block_of_text_is_learned_in_one_batch(monkeypatch):
+    batches = []
+    monkeypatch.setattr(skipgram, "_learn", lambda x, y, words, *rest: batches.append(len(words)))
+    counts = np.array([500_000, 500_000])
+    weights = pa.table({"block": np.zeros(2, np.int32), "word": ["a", "b"], "place": [0, 1], "count": counts, "start": [0, 500_000]})
+    rows = pa.table({"deal": np.arange(1000), "words": [["a", "b"] * 500] * 1000})
+    skipgram._block_trainer(1_000_000, 4, 5, 42, 0, 1, 0.025, True)(rows, weights)
+    assert len(batches) == 1
+
+
 def test_blocks_are_trained_without_a_model_on_the_driver(spark, tmp_path, monkeypatch):
     def on_driver(*args, **kwargs):
         raise AssertionError("all vectors on the driver")
